@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promolab.functions import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 _EDGE_SPACE = r"^\s+|\s+$"
 _INNER_SPACE = r"\s+"
 
