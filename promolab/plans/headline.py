@@ -121,27 +121,45 @@ totals AS (
   FROM summary GROUP BY arm
 )"""
 
-CAMPAIGN_REPORT_SQL = PRE_POST_SUMMARY_SQL + _ARM_TOTALS + """,
-metric_values AS (
-  SELECT arm, 'frequency_increase_share' AS metric, 'pp' AS unit, increased::DOUBLE / nullif(customers, 0) AS v FROM totals
-  UNION ALL SELECT arm, 'order_volume_growth', 'pp', (orders_post - orders_pre)::DOUBLE / nullif(orders_pre, 0)::DOUBLE FROM totals
-  UNION ALL SELECT arm, 'gmv_growth', 'pp', (gmv_post - gmv_pre)::DOUBLE / nullif(gmv_pre::DOUBLE, 0) FROM totals
-  UNION ALL SELECT arm, 'average_ticket', 'absolute', gmv_post::DOUBLE / nullif(orders_post, 0)::DOUBLE FROM totals
-  UNION ALL SELECT arm, 'retention_rate', 'pp', retained::DOUBLE / nullif(buyers_pre, 0) FROM totals
+def report_sql(summary_sql: str, by: str | None = None) -> str:
+    """Reference SQL of the headline report over a ``summary`` CTE, optionally per ``by``."""
+    key = f"{by}, " if by else ""
+    group = f"GROUP BY arm, {by}" if by else "GROUP BY arm"
+    keys_cte = (f"keys AS (SELECT DISTINCT {by} FROM summary)" if by
+                else "keys AS (SELECT 1 AS one)")
+    join_keys = f"v.{by} = k.{by} AND " if by else ""
+    return summary_sql + f""",
+totals AS (
+  SELECT {key}arm, count(*)::BIGINT AS customers,
+         count(*) FILTER (WHERE n_post > n_pre)::BIGINT AS increased,
+         sum(n_pre)::BIGINT AS orders_pre, sum(n_post)::BIGINT AS orders_post,
+         sum(gmv_pre) AS gmv_pre, sum(gmv_post) AS gmv_post,
+         count(*) FILTER (WHERE n_pre > 0)::BIGINT AS buyers_pre,
+         count(*) FILTER (WHERE n_pre > 0 AND n_post > 0)::BIGINT AS retained
+  FROM summary {group}
+), metric_values AS (
+  SELECT {key}arm, 'frequency_increase_share' AS metric, increased::DOUBLE / nullif(customers, 0) AS v FROM totals
+  UNION ALL SELECT {key}arm, 'order_volume_growth', (orders_post - orders_pre)::DOUBLE / nullif(orders_pre, 0)::DOUBLE FROM totals
+  UNION ALL SELECT {key}arm, 'gmv_growth', (gmv_post - gmv_pre)::DOUBLE / nullif(gmv_pre::DOUBLE, 0) FROM totals
+  UNION ALL SELECT {key}arm, 'average_ticket', gmv_post::DOUBLE / nullif(orders_post, 0)::DOUBLE FROM totals
+  UNION ALL SELECT {key}arm, 'retention_rate', retained::DOUBLE / nullif(buyers_pre, 0) FROM totals
 ), metrics AS (
   SELECT * FROM (VALUES ('frequency_increase_share', 'pp'), ('order_volume_growth', 'pp'),
                         ('gmv_growth', 'pp'), ('average_ticket', 'absolute'), ('retention_rate', 'pp')) AS m(metric, unit)
-), sides AS (
-  SELECT m.metric, m.unit,
+), {keys_cte}, sides AS (
+  SELECT {"k." + by + ", " if by else ""}m.metric, m.unit,
          max(v.v) FILTER (WHERE v.arm = 'test') AS test,
          max(v.v) FILTER (WHERE v.arm = 'control') AS control
-  FROM metrics m LEFT JOIN metric_values v ON v.metric = m.metric
-  GROUP BY m.metric, m.unit
+  FROM keys k CROSS JOIN metrics m LEFT JOIN metric_values v ON {join_keys}v.metric = m.metric
+  GROUP BY {"k." + by + ", " if by else ""}m.metric, m.unit
 )
-SELECT metric, test, control,
+SELECT {key}metric, test, control,
        CASE WHEN unit = 'pp' THEN (test - control) * 100.0 ELSE test - control END AS gap, unit
 FROM sides"""
 
+
+CAMPAIGN_REPORT_SQL = report_sql(PRE_POST_SUMMARY_SQL)
+
 FREQUENCY_CHANGE_SQL = PRE_POST_SUMMARY_SQL + """
 SELECT customer_id, arm, n_pre AS orders_pre, n_post AS orders_post, n_post - n_pre AS diff,
        CASE WHEN n_post > n_pre THEN 'increased' WHEN n_post = n_pre THEN 'unchanged' ELSE 'decreased' END AS change
