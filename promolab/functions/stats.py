@@ -126,3 +126,28 @@ def bootstrap_gap_quantiles(n_test: int, x_test: int, n_control: int, x_control:
     tail = (1.0 - level) / 2.0
     low, high = np.quantile(gaps, [tail, 1.0 - tail])
     return float(low), float(high)
+
+
+@F.pandas_udf(T.DoubleType())
+def permutation_p_udf(n_test: pd.Series, n_control: pd.Series, increased: pd.Series,
+                      observed: pd.Series, draws: pd.Series, seed: pd.Series) -> pd.Series:
+    out = []
+    for nt, nc, k, obs, b, s in zip(n_test, n_control, increased, observed, draws, seed):
+        if pd.isna(obs) or nt <= 0 or nc <= 0:
+            out.append(None)
+        else:
+            out.append(permutation_p_value(int(nt), int(nc), int(k), abs(float(obs)), int(b), int(s)))
+    return pd.Series(out, dtype="float64")
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def bootstrap_interval_udf(n_test: pd.Series, x_test: pd.Series, n_control: pd.Series,
+                           x_control: pd.Series, level: pd.Series, draws: pd.Series,
+                           seed: pd.Series) -> pd.Series:
+    out = []
+    for nt, xt, nc, xc, lv, b, s in zip(n_test, x_test, n_control, x_control, level, draws, seed):
+        if nt <= 0 or nc <= 0:
+            out.append(None)
+        else:
+            out.append(list(bootstrap_gap_quantiles(int(nt), int(xt), int(nc), int(xc), int(b), int(s), float(lv))))
+    return pd.Series(out)
