@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolab.functions.numeric import count_where, ratio
-from promolab.session import ensure_checkpoint_dir
+from promolab.operators.ordered import running_counts
 
 WHISKER = 1.5
 APPROX_ACCURACY = 10_000
@@ -107,32 +107,16 @@ def approx_deciles(values: DataFrame, value: str, by: Sequence[str],
 def ks_statistic(values: DataFrame, value: str, partitions: int = 64) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov D between the test and control values.
 
-    Values are first folded to distinct values with per-arm counts. The
-    empirical CDFs need running counts in value order; instead of one
-    global window, the distinct values are range-partitioned, each range's
-    totals become offsets for the ranges after it (a table with one row per
-    range), and the running counts are completed within each range.
+    The empirical CDFs are running counts over the distinct values in
+    order (``ordered.running_counts``), never one global window.
     """
     counts = (values.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v"))
               .agg(count_where(F.col("arm") == "test").alias("ct"),
                    count_where(F.col("arm") == "control").alias("cc")))
-    ensure_checkpoint_dir(values.sparkSession)
-    ranged = (counts.repartitionByRange(partitions, "v")
-              .withColumn("_range", F.spark_partition_id())
-              .checkpoint(eager=True))
-    range_totals = ranged.groupBy("_range").agg(F.sum("ct").alias("rt"), F.sum("cc").alias("rc"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = range_totals.select("_range",
-                                  F.coalesce(F.sum("rt").over(before), F.lit(0)).alias("ot"),
-                                  F.coalesce(F.sum("rc").over(before), F.lit(0)).alias("oc"),
-                                  F.sum("rt").over(Window.partitionBy()).alias("nt"),
-                                  F.sum("rc").over(Window.partitionBy()).alias("nc"))
-    within = Window.partitionBy("_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cdf = (ranged.join(F.broadcast(offsets), "_range")
-           .withColumn("ft", ratio(F.col("ot") + F.sum("ct").over(within), F.col("nt")))
-           .withColumn("fc", ratio(F.col("oc") + F.sum("cc").over(within), F.col("nc"))))
-    out = cdf.agg(F.coalesce(F.max("nt"), F.lit(0)).cast("bigint").alias("n_test"),
-                  F.coalesce(F.max("nc"), F.lit(0)).cast("bigint").alias("n_control"),
-                  F.max(F.abs(F.col("ft") - F.col("fc"))).alias("_d"))
+    cdf = running_counts(counts, "v", ["ct", "cc"], partitions)
+    gap = F.abs(ratio(F.col("run_ct"), F.col("total_ct")) - ratio(F.col("run_cc"), F.col("total_cc")))
+    out = cdf.agg(F.coalesce(F.max("total_ct"), F.lit(0)).cast("bigint").alias("n_test"),
+                  F.coalesce(F.max("total_cc"), F.lit(0)).cast("bigint").alias("n_control"),
+                  F.max(gap).alias("_d"))
     return out.select("n_test", "n_control",
                       F.when((F.col("n_test") > 0) & (F.col("n_control") > 0), F.col("_d")).alias("ks_d"))

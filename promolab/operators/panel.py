@@ -138,3 +138,18 @@ def period_arm_totals(counted: DataFrame, roster: DataFrame, calendar: Calendar)
                     F.coalesce("orders", F.lit(0).cast("bigint")).alias("orders"),
                     F.coalesce("gmv", zero_money()).cast(MONEY_SUM).alias("gmv"),
                     F.coalesce("repeat_buyers", F.lit(0).cast("bigint")).alias("repeat_buyers")))
+
+
+def panel_windows(stored_panel: DataFrame, windows: Mapping[str, Period | Sequence[Period]]) -> DataFrame:
+    """Like ``customer_windows`` but read from a dense stored panel.
+
+    The panel already has one row per customer and month, so each window is
+    a conditional sum over the customer's rows.
+    """
+    aggs = []
+    for name, window in windows.items():
+        periods = [window] if isinstance(window, Period) else list(window)
+        member = F.col("period_idx").isin([p.idx for p in periods])
+        aggs.append(sum_where(member, F.col("n_orders"), F.lit(0).cast("bigint")).alias(f"n_{name}"))
+        aggs.append(sum_where(member, F.col("gmv"), zero_money()).cast(MONEY_SUM).alias(f"gmv_{name}"))
+    return stored_panel.groupBy("customer_id", "arm").agg(*aggs)
