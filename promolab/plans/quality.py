@@ -101,8 +101,8 @@ WITH versions AS (
 ), history AS (
   SELECT order_id, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
          min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
-         arg_min(order_ts, ingested_at) AS first_order_ts,
-         arg_max(order_ts, ingested_at) AS current_order_ts
+         arg_min_null(order_ts, ingested_at) AS first_order_ts,
+         arg_max_null(order_ts, ingested_at) AS current_order_ts
   FROM versions GROUP BY order_id
 )"""
 
@@ -122,8 +122,8 @@ WITH versions AS (
 ), history AS (
   SELECT order_id, sum(copies)::BIGINT AS n_rows, count(*)::BIGINT AS n_versions,
          min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
-         arg_min(status, ingested_at) AS first_status, arg_max(status, ingested_at) AS last_status,
-         arg_min(amount, ingested_at) AS first_amount, arg_max(amount, ingested_at) AS last_amount
+         arg_min_null(status, ingested_at) AS first_status, arg_max_null(status, ingested_at) AS last_status,
+         arg_min_null(amount, ingested_at) AS first_amount, arg_max_null(amount, ingested_at) AS last_amount
   FROM versions GROUP BY order_id
 )
 SELECT order_id, n_rows, n_versions, first_ingested_at, last_ingested_at,
