@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,11 +11,13 @@ def spark():
                .appName("promolab-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
-    if not session.conf.get("spark.checkpoint.dir", None):
-        import tempfile
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="promolab-ckpt-"))
+    session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promolab-tests-"))
     yield session
 
 
