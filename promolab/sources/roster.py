@@ -23,21 +23,29 @@ CONTROL_LABELS = ("control", "controle")
 ARMS = ("test", "control")
 
 
-def arm_of(label: F.Column | str) -> F.Column:
-    """Map a raw label to 'test', 'control' or null (unknown or missing)."""
+DEFAULT_LABELS = {"test": TEST_LABELS, "control": CONTROL_LABELS}
+
+
+def arm_of(label: F.Column | str, labels: dict[str, tuple[str, ...]] | None = None) -> F.Column:
+    """Map a raw label to 'test', 'control' or null (unknown or missing).
+
+    ``labels`` lists, per arm, the accepted spellings after trimming and
+    lower-casing; the default accepts English and Portuguese.
+    """
+    accepted = labels or DEFAULT_LABELS
     key = text.folded(label)
-    return (F.when(key.isin(*TEST_LABELS), "test")
-            .when(key.isin(*CONTROL_LABELS), "control"))
+    return (F.when(key.isin(*accepted["test"]), "test")
+            .when(key.isin(*accepted["control"]), "control"))
 
 
-def roster_status(assignments: DataFrame) -> DataFrame:
+def roster_status(assignments: DataFrame, labels: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """One row per roster customer with the facts that decide validity.
 
     Columns: customer_id, n_rows, n_test, n_control, n_null, n_unknown,
     assigned_at (earliest), labels (distinct raw non-null labels, sorted),
     arm (the valid arm or null) and reason (null when valid).
     """
-    mapped = assignments.withColumn("_arm", arm_of("arm"))
+    mapped = assignments.withColumn("_arm", arm_of("arm", labels))
     status = (mapped.where(F.col("customer_id").isNotNull())
               .groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("n_rows"),
@@ -55,9 +63,9 @@ def roster_status(assignments: DataFrame) -> DataFrame:
     return status.withColumn("reason", reason).withColumn("arm", arm)
 
 
-def assigned_customers(assignments: DataFrame) -> DataFrame:
+def assigned_customers(assignments: DataFrame, labels: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Validly assigned customers: customer_id, arm."""
-    return (roster_status(assignments).where(F.col("reason").isNull())
+    return (roster_status(assignments, labels).where(F.col("reason").isNull())
             .select("customer_id", "arm"))
 
 

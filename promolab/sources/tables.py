@@ -32,3 +32,41 @@ class StudyTables:
 
 def read_study(spark: SparkSession, data_dir: str) -> StudyTables:
     return StudyTables(**{name: read_table(spark, data_dir, name) for name in schemas.BY_NAME})
+
+
+def load_table(spark: SparkSession, source: str, name: str, columns: dict[str, str] | None = None,
+               fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Read a table of any Spark format into the declared schema of ``name``.
+
+    ``columns`` maps our column names to the source's; columns the source
+    lacks become typed nulls, and every column is cast to its declared type.
+    Use it for order logs or rosters exported by other systems (CSV, JSON,
+    ORC, a catalog table through ``fmt="table"``).
+    """
+    from pyspark.sql import functions as F
+
+    mapping = columns or {}
+    reader_options = {"header": "true"} if fmt == "csv" else {}
+    reader_options.update(options or {})
+    raw = (spark.table(source) if fmt == "table"
+           else spark.read.format(fmt).options(**reader_options).load(source))
+    present = set(raw.columns)
+    selected = []
+    for field in schemas.BY_NAME[name].fields:
+        src = mapping.get(field.name, field.name)
+        value = F.col(src) if src in present else F.lit(None)
+        selected.append(value.cast(field.dataType).alias(field.name))
+    return raw.select(*selected)
+
+
+def load_orders(spark: SparkSession, source: str, columns: dict[str, str] | None = None,
+                fmt: str = "parquet") -> DataFrame:
+    """Read an order change log into the purchases schema."""
+    return load_table(spark, source, "purchases", columns, fmt)
+
+
+def load_assignments(spark: SparkSession, source: str, columns: dict[str, str] | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """Read a campaign roster into the assignments schema (labels are mapped
+    to arms by ``roster.assigned_customers``)."""
+    return load_table(spark, source, "assignments", columns, fmt)

@@ -66,3 +66,22 @@ def test_panel_shape(spark, hand_dir):
 def test_ltv_horizon_past_calendar_fails(spark, hand_dir):
     with pytest.raises(ValueError):
         longitudinal.customer_ltv(spark, hand_dir, post="2024-05", horizon=3)
+
+
+def test_load_orders_with_column_mapping(spark, tmp_path):
+    import datetime as dt
+    from promolab.sources.roster import assigned_customers
+    from promolab.sources.tables import load_assignments, load_orders
+    csv = tmp_path / "orders.csv"
+    csv.write_text("id,buyer,placed,value,state,seen\n1,7,2024-01-05 10:00:00,12.50,Delivered,2024-01-05 10:01:00\n")
+    orders = load_orders(spark, str(csv), {"order_id": "id", "customer_id": "buyer", "order_ts": "placed",
+                                           "amount": "value", "status": "state", "ingested_at": "seen"},
+                         fmt="csv").collect()
+    assert orders[0].order_id == 1 and orders[0].order_ts == dt.datetime(2024, 1, 5, 10) and orders[0].channel is None
+    roster_csv = tmp_path / "roster.csv"
+    roster_csv.write_text("cid,group\n1,treatment\n2,holdout\n")
+    raw = spark.read.option("header", True).csv(str(roster_csv))
+    raw.write.mode("overwrite").parquet(str(tmp_path / "roster"))
+    loaded = load_assignments(spark, str(tmp_path / "roster"), {"customer_id": "cid", "arm": "group"})
+    arms = assigned_customers(loaded, {"test": ("treatment",), "control": ("holdout",)}).collect()
+    assert sorted((r.customer_id, r.arm) for r in arms) == [(1, "test"), (2, "control")]
