@@ -12,10 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolab.functions import text
+
 from promolab.functions.numeric import count_where, growth, pp, ratio, sum_where, zero_money
+from promolab.sources.calendar import Period, in_period
 from promolab.sources.roster import ARMS
 
 
@@ -177,3 +180,26 @@ def customer_ticket(panel: DataFrame) -> DataFrame:
     """Per customer and period: n_orders, gmv and ticket (null without orders)."""
     return panel.select("customer_id", "arm", "period", "n_orders", "gmv",
                         ratio(F.col("gmv"), F.col("n_orders")).alias("ticket"))
+
+
+def channel_mix_shift(counted: DataFrame, roster: DataFrame, pre: Period, post: Period) -> DataFrame:
+    """Per arm and ordering channel: orders and share of the arm's orders in
+    pre and post, and the change in pp.
+
+    ``counted`` carries the current version's ``channel``; it is trimmed
+    and lower-cased, 'unknown' when missing. Orders are folded per
+    (customer, channel) before the roster join.
+    """
+    ts = F.col("order_ts")
+    channel = F.coalesce(F.when(text.folded("channel") != "", text.folded("channel")), F.lit("unknown"))
+    per_customer = (counted.where(in_period(ts, pre) | in_period(ts, post))
+                    .groupBy("customer_id", channel.alias("channel"))
+                    .agg(count_where(in_period(ts, pre)).alias("n_pre"), count_where(in_period(ts, post)).alias("n_post")))
+    per_arm = (per_customer.join(roster.select("customer_id", "arm"), "customer_id", "inner")
+               .groupBy("arm", "channel")
+               .agg(F.sum("n_pre").alias("orders_pre"), F.sum("n_post").alias("orders_post")))
+    arm = Window.partitionBy("arm")
+    share_pre = ratio(F.col("orders_pre"), F.sum("orders_pre").over(arm))
+    share_post = ratio(F.col("orders_post"), F.sum("orders_post").over(arm))
+    return (per_arm.withColumn("share_pre", share_pre).withColumn("share_post", share_post)
+            .withColumn("change_pp", pp(F.col("share_post") - F.col("share_pre"))))

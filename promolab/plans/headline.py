@@ -95,6 +95,12 @@ def customer_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.customer_ticket(panel.customer_panel(study.counted(), study.roster, study.calendar))
 
 
+def channel_mix_shift(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST) -> DataFrame:
+    """Per arm and channel: share of the arm's orders in pre and post, and the change."""
+    study = open_study(spark, data_dir)
+    return metrics.channel_mix_shift(study.counted(("channel",)), study.roster, study.period(pre), study.period(post))
+
+
 def label_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted orders inside the calendar, tagged with their month."""
     study = open_study(spark, data_dir)
@@ -234,3 +240,21 @@ FROM counted o JOIN study_periods p
 ATTACH_ARM_SQL = COUNTED_AND_ASSIGNED_SQL + """
 SELECT o.order_id, o.customer_id, o.order_ts, o.amount, a.arm
 FROM counted o JOIN assigned a ON a.customer_id = o.customer_id"""
+
+CHANNEL_MIX_SHIFT_SQL = COUNTED_AND_ASSIGNED_SQL.replace(
+    "SELECT order_id, customer_id, order_ts, amount, discount_amount, coupon_code",
+    "SELECT order_id, customer_id, order_ts, amount, discount_amount, coupon_code, channel") + """,
+per_arm AS (
+  SELECT a.arm, coalesce(nullif(lower(trim(o.channel)), ''), 'unknown') AS channel,
+         count(*) FILTER (WHERE o.order_ts >= TIMESTAMP '2023-12-01' AND o.order_ts < TIMESTAMP '2024-01-01')::BIGINT AS orders_pre,
+         count(*) FILTER (WHERE o.order_ts >= TIMESTAMP '2024-01-01' AND o.order_ts < TIMESTAMP '2024-02-01')::BIGINT AS orders_post
+  FROM counted o JOIN assigned a ON a.customer_id = o.customer_id
+  WHERE o.order_ts >= TIMESTAMP '2023-12-01' AND o.order_ts < TIMESTAMP '2024-02-01'
+  GROUP BY 1, 2
+), shares AS (
+  SELECT *, orders_pre::DOUBLE / nullif(sum(orders_pre) OVER (PARTITION BY arm), 0)::DOUBLE AS share_pre,
+         orders_post::DOUBLE / nullif(sum(orders_post) OVER (PARTITION BY arm), 0)::DOUBLE AS share_post
+  FROM per_arm
+)
+SELECT arm, channel, orders_pre, orders_post, share_pre, share_post, (share_post - share_pre) * 100.0 AS change_pp
+FROM shares"""
