@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from promolab.functions.numeric import count_where, ratio
 from promolab.operators.ordered import running_counts
+from promolab.operators.quantiles import exact_quantiles
 
 WHISKER = 1.5
 APPROX_ACCURACY = 10_000
@@ -29,9 +30,11 @@ def customer_tickets(sparse: DataFrame) -> DataFrame:
 def quartiles(values: DataFrame, value: str, by: Sequence[str], exact: bool = True,
               accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Per group: n, q1, median, q3 (linear interpolation when exact)."""
+    if exact:
+        return exact_quantiles(values, value, by, [0.25, 0.5, 0.75], names=["q1", "median", "q3"]) \
+            .select(*by, "n", "q1", "median", "q3")
     probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = (F.percentile(F.col(value), probs) if exact
-         else F.percentile_approx(F.col(value), probs, accuracy))
+    q = F.percentile_approx(F.col(value), probs, accuracy)
     return (values.where(F.col(value).isNotNull()).groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),

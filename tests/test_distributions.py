@@ -1,5 +1,6 @@
 """Boxplots, histograms, approximate quantiles and the KS distance."""
 
+import math
 import random
 
 import pytest
@@ -86,3 +87,23 @@ def test_ks_null_without_one_arm(spark):
     values = spark.createDataFrame([("test", 1.0), ("test", 2.0)], "arm string, ticket double")
     row = distributions.ks_statistic(values, "ticket").collect()[0]
     assert row.n_control == 0 and row.ks_d is None
+
+
+@pytest.mark.parametrize("accuracy", [50, 10_000])
+def test_exact_quantiles_equal_full_sort(spark, accuracy):
+    from promolab.operators.quantiles import exact_quantiles
+    rng = random.Random(5)
+    rows = []
+    for group, n in (("a", 20_000), ("b", 7), ("c", 1), ("d", 2_000)):
+        rows += [(group, float(rng.randint(0, 300)) if rng.random() < 0.5 else rng.random() * 300) for _ in range(n)]
+    rows += [("a", None)] * 10
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, "v", ["g"], probs, accuracy=accuracy).collect()}
+    for group in ("a", "b", "c", "d"):
+        ordered = sorted(v for g, v in rows if g == group and v is not None)
+        assert got[group].n == len(ordered)
+        for i, p in enumerate(probs):
+            pos = p * (len(ordered) - 1)
+            lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
+            assert getattr(got[group], f"q{i}") == pytest.approx(lo + (pos - math.floor(pos)) * (hi - lo), rel=1e-12)
