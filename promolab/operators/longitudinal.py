@@ -12,6 +12,7 @@ from promolab.functions.numeric import MONEY_SUM, count_where, ratio, zero_money
 from promolab.operators.panel import arm_sizes, customer_windows, period_arm_frame
 from promolab.operators.quality import days_between
 from promolab.operators.quantiles import exact_quantiles
+from promolab.session import materialize
 from promolab.sources.calendar import Calendar, Period, in_range, period_of, ts_literal
 from promolab.sources.customers import customer_tiers
 
@@ -181,7 +182,7 @@ def inter_order_gap_stats(counted: DataFrame, roster: DataFrame, calendar: Calen
             .select("customer_id", period_of(ts, calendar).alias("period"),
                     days_between(F.col("prev_ts"), ts).alias("gap_days"))
             .where(F.col("period").isNotNull()))
-    tagged = gaps.join(roster.select("customer_id", "arm"), "customer_id", "inner")
+    tagged = materialize(gaps.join(roster.select("customer_id", "arm"), "customer_id", "inner"))
     means = tagged.groupBy("arm", "period").agg(F.count(F.lit(1)).alias("n_gaps"),
                                                 F.avg("gap_days").alias("mean_gap_days"))
     medians = exact_quantiles(tagged, "gap_days", ["arm", "period"], [0.5], names=["median_gap_days"])
@@ -194,8 +195,8 @@ def time_to_first_order(counted: DataFrame, roster: DataFrame, post: Period) ->
     their first order came (mean and median)."""
     firsts = (counted.where(in_range(F.col("order_ts"), post.start, post.end))
               .groupBy("customer_id").agg(F.min("order_ts").alias("first_ts")))
-    joined = roster.select("customer_id", "arm").join(firsts, "customer_id", "left") \
-        .withColumn("days", days_between(ts_literal(post.start), F.col("first_ts")))
+    joined = materialize(roster.select("customer_id", "arm").join(firsts, "customer_id", "left")
+                         .withColumn("days", days_between(ts_literal(post.start), F.col("first_ts"))))
     medians = exact_quantiles(joined, "days", ["arm"], [0.5], names=["median_days"]).drop("n")
     return (joined.groupBy("arm")
             .agg(F.count(F.lit(1)).alias("customers"),

@@ -11,6 +11,7 @@ from promolab.operators import metrics
 from promolab.operators.panel import customer_windows
 from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, POST, PRE, open_study
 from promolab.plans.headline import PRE_POST_SUMMARY_SQL
+from promolab.session import materialize
 from promolab.sources import coupons, roster
 from promolab.sources.customers import customer_tiers
 
@@ -67,7 +68,8 @@ def coupon_variant_breakdown(spark: SparkSession, data_dir: str, pre: str = PRE,
     study = open_study(spark, data_dir)
     keyed = (study.roster.join(customer_tiers(study.tables.shoppers), "customer_id", "left")
              .withColumn("tier", F.coalesce(F.col("tier"), F.lit("unknown"))))
-    summary = customer_windows(study.counted(), keyed, {"pre": study.period(pre), "post": study.period(post)})
+    summary = materialize(customer_windows(study.counted(), keyed,
+                                           {"pre": study.period(pre), "post": study.period(post)}))
     variants = coupons.first_coupons(study.tables.coupon_sends).select("customer_id", "coupon_type", "coupon_value")
     return coupon_ops.variant_breakdown(summary, variants)
 

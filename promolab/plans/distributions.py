@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from promolab.operators import distributions, metrics, panel
 from promolab.plans.context import PANEL_SQL, POST, Study, open_study
 from promolab.plans.headline import COMPARISON_SERIES_SQL
-from promolab.session import new_work_dir
+from promolab.session import materialize, new_work_dir
 
 BIN_WIDTH = 10.0
 
 
 def tickets(study: Study) -> DataFrame:
+    """Customer tickets per month, computed once for the passes that follow."""
     sparse = panel.customer_period_totals(study.counted(), study.roster, study.calendar)
-    return distributions.customer_tickets(sparse)
+    return materialize(distributions.customer_tickets(sparse))
 
 
 def ticket_distribution(spark: SparkSession, data_dir: str, period: str = POST,

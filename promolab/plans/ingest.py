@@ -8,6 +8,7 @@ table read back from storage, which also cuts the lineage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,20 +44,17 @@ def _clean_in_order(df: DataFrame) -> DataFrame:
 
 def write_clean_orders(spark: SparkSession, purchases: DataFrame, output_dir: str) -> DataFrame:
     """Write clean orders by period and the quarantine with reasons; return the clean table."""
-    tagged = order_log.clean_and_quarantine(purchases)
-    spark.sparkContext.setJobDescription("ingest_order_log: tag current versions")
-    tagged = tagged.checkpoint(eager=True) if _checkpointing(spark) else tagged
-    (tagged.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").partitionBy("period").parquet(f"{output_dir}/clean_orders"))
-    (tagged.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{output_dir}/quarantine_orders"))
+    tagged = order_log.clean_and_quarantine(purchases).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (tagged.where(F.col("reason").isNull()).drop("reason")
+         .write.mode("overwrite").partitionBy("period").parquet(f"{output_dir}/clean_orders"))
+        (tagged.where(F.col("reason").isNotNull())
+         .write.mode("overwrite").parquet(f"{output_dir}/quarantine_orders"))
+    finally:
+        tagged.unpersist()
     return _clean_in_order(spark.read.schema(CLEAN_ORDERS_SCHEMA).parquet(f"{output_dir}/clean_orders"))
 
 
-def _checkpointing(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
-
-
 def ingest_order_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each order's current version, normalise and validate it, quarantine
     rejected orders and write the clean order table partitioned by month."""

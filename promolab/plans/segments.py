@@ -17,7 +17,7 @@ from promolab.plans.context import (
     open_study,
 )
 from promolab.plans.headline import pre_post_summary, report_sql
-from promolab.session import new_work_dir
+from promolab.session import materialize, new_work_dir
 from promolab.sources.customers import customer_cities, customer_tiers
 
 
@@ -60,7 +60,7 @@ def segment_and_balance_review(spark: SparkSession, data_dir: str, previous: str
     breakdown of campaign results per lifecycle and arm."""
     study = open_study(spark, data_dir)
     out = output_dir.rstrip("/") if output_dir else new_work_dir(spark, "segment_and_balance_review")
-    summary = _lifecycle_summary(study, previous, pre, post)
+    summary = materialize(_lifecycle_summary(study, previous, pre, post))
     (summary.select("customer_id", "arm", "lifecycle",
                     F.col("n_pre").alias("orders_current"), F.col("n_previous").alias("orders_previous"),
                     F.col("n_earlier").alias("orders_earlier"))

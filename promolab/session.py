@@ -51,3 +51,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write into the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage before several passes read it.
+
+    Multi-pass operators (exact quantiles, fences joined back, rank offsets,
+    model fitting) would otherwise re-run the log deduplication under each
+    pass. The checkpoint lands in the shared folder, so a lost executor's
+    blocks are re-read rather than recomputed from the raw log.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

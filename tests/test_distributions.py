@@ -107,3 +107,16 @@ def test_exact_quantiles_equal_full_sort(spark, accuracy):
             pos = p * (len(ordered) - 1)
             lo, hi = ordered[math.floor(pos)], ordered[math.ceil(pos)]
             assert getattr(got[group], f"q{i}") == pytest.approx(lo + (pos - math.floor(pos)) * (hi - lo), rel=1e-12)
+
+
+def test_approx_distinct_buyers_within_five_percent(spark, data_root):
+    from promolab.plans import distributions as jobs
+    from promolab.plans import headline
+    data_dir = f"{data_root}/sf0.01"
+    approx = {(r.period, r.arm): (r.orders, r.buyers) for r in jobs.approx_distinct_buyers(spark, data_dir).collect()}
+    exact = {(r.period, r.arm): (r.orders, r.buyers) for r in headline.purchase_frequency(spark, data_dir).collect()
+             if r.orders > 0}
+    assert set(approx) == set(exact)
+    for key, (orders, buyers) in exact.items():
+        assert approx[key][0] == orders
+        assert abs(approx[key][1] - buyers) <= 0.05 * buyers
