@@ -85,3 +85,28 @@ def test_load_orders_with_column_mapping(spark, tmp_path):
     loaded = load_assignments(spark, str(tmp_path / "roster"), {"customer_id": "cid", "arm": "group"})
     arms = assigned_customers(loaded, {"test": ("treatment",), "control": ("holdout",)}).collect()
     assert sorted((r.customer_id, r.arm) for r in arms) == [(1, "test"), (2, "control")]
+
+
+def test_study_command_rejects_missing_input(spark, tmp_path):
+    from promolab.plans import study
+    assert study.main(["--data", str(tmp_path / "nowhere"), "--out", str(tmp_path / "out")]) == 2
+
+
+def test_study_rerun_replaces_outputs(spark, hand_dir, tmp_path):
+    from promolab.plans import study
+    out = str(tmp_path / "study")
+    first = {r.output: r.rows for r in study.run_campaign_study(spark, hand_dir, out).collect()}
+    second = {r.output: r.rows for r in study.run_campaign_study(spark, hand_dir, out).collect()}
+    assert first == second
+    assert first["report"] == 5 and first["baseline_balance"] == 2 and first["panel"] == 8 * 18
+    report = {r.metric: r.gap for r in spark.read.parquet(f"{out}/report").collect()}
+    assert report["gmv_growth"] == pytest.approx(7.5)
+
+
+def test_arm_gap_side_by_side(spark):
+    from promolab.operators.compare import arm_gap
+    df = spark.createDataFrame([("a", "test", 0.3), ("a", "control", 0.1), ("b", "test", 0.2)],
+                               "segment string, arm string, share double")
+    rows = {r.segment: r for r in arm_gap(df, "share", ["segment"]).collect()}
+    assert rows["a"].gap == pytest.approx(20.0)
+    assert rows["b"].control is None and rows["b"].gap is None
