@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolab.operators import metrics, panel
+from promolab.session import new_work_dir
+from promolab.sources.roster import validate_roster
 from promolab.plans.context import (
     PANEL_SQL,
     POST,
@@ -28,10 +30,19 @@ def pre_post_summary(study: Study, pre: str = PRE, post: str = POST) -> DataFram
                                   {"pre": study.period(pre), "post": study.period(post)})
 
 
-def campaign_report(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST) -> DataFrame:
-    """Headline test-versus-control metrics with gaps: one row per metric."""
+def campaign_report(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST,
+                    output_dir: str | None = None) -> DataFrame:
+    """Headline test-versus-control metrics with gaps: one row per metric.
+
+    The roster is validated first; the report is written to ``output_dir``
+    (a fresh folder under the shared folder by default) and read back.
+    """
     study = open_study(spark, data_dir)
-    return metrics.campaign_report(pre_post_summary(study, pre, post))
+    validate_roster(study.tables.assignments)
+    report = metrics.campaign_report(pre_post_summary(study, pre, post))
+    out = output_dir.rstrip("/") if output_dir else new_work_dir(spark, "campaign_report")
+    report.coalesce(1).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("metric", "test", "control", "gap", "unit")
 
 
 def frequency_change(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST) -> DataFrame:

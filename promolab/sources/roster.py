@@ -84,3 +84,27 @@ def roster_conflicts(assignments: DataFrame) -> DataFrame:
 def customer_arms(assignments: DataFrame) -> DataFrame:
     """Every roster customer with their valid arm, null when not validly assigned."""
     return roster_status(assignments).select("customer_id", "arm")
+
+
+class RosterError(ValueError):
+    """The roster cannot support a comparison."""
+
+
+def validate_roster(assignments: DataFrame) -> dict[str, int]:
+    """Check the roster before metrics are computed; return customers per outcome.
+
+    Errors: the roster lacks its columns, or no customer is validly
+    assigned. A missing arm is not an error (its metrics come out null).
+    The result counts valid customers per arm and set-aside customers per
+    reason, from one aggregation.
+    """
+    missing = [c for c in ("customer_id", "arm") if c not in assignments.columns]
+    if missing:
+        raise RosterError(f"the roster lacks columns {missing}")
+    status = roster_status(assignments)
+    outcome = F.coalesce(F.col("arm"), F.col("reason"))
+    counts = {r.outcome: int(r.n) for r in status.groupBy(outcome.alias("outcome"))
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not any(counts.get(arm, 0) for arm in ARMS):
+        raise RosterError("no customer is validly assigned to an arm")
+    return counts

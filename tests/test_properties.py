@@ -93,3 +93,12 @@ def test_overlapping_periods_fail(spark, tmp_path):
     folder = write_study(spark, str(tmp_path / "overlap"), HAND_CHECKED_ORDERS, HAND_CHECKED_ROSTER, periods=periods)
     with pytest.raises(ValueError):
         headline.purchase_frequency(spark, folder)
+
+
+def test_report_needs_a_valid_roster(spark, tmp_path):
+    import datetime as dt
+    from promolab.sources.roster import RosterError
+    when = dt.datetime(2023, 12, 20)
+    folder = write_study(spark, str(tmp_path / "bad"), HAND_CHECKED_ORDERS, [(1, "holdout", when), (2, None, when)])
+    with pytest.raises(RosterError):
+        headline.campaign_report(spark, folder)
