@@ -133,3 +133,45 @@ def variant_breakdown(summary: DataFrame, variants: DataFrame) -> DataFrame:
         "control_increase_share", "control_gmv_growth",
         pp(F.col("test_increase_share") - F.col("control_increase_share")).alias("increase_gap_pp"),
         pp(F.col("test_gmv_growth") - F.col("control_gmv_growth")).alias("gmv_growth_gap_pp"))
+
+
+def customer_code_totals(counted: DataFrame, windows: dict[str, Period]) -> DataFrame:
+    """One pass over counted orders: per (customer_id, code) the orders, GMV and
+    discount in each named window (code null for orders without one).
+
+    Per-customer totals and coded-order totals both derive from this table,
+    so the log is deduplicated once for jobs that need both.
+    """
+    ts = F.col("order_ts")
+    inside = F.lit(False)
+    aggs = []
+    for name, period in windows.items():
+        member = in_period(ts, period)
+        inside = inside | member
+        aggs += [count_where(member).alias(f"n_{name}"),
+                 F.coalesce(F.sum(F.when(member, F.col("amount"))), zero_money()).cast(MONEY_SUM).alias(f"gmv_{name}"),
+                 F.coalesce(F.sum(F.when(member, F.coalesce("discount_amount", F.lit(0)))), zero_money())
+                 .cast(MONEY_SUM).alias(f"discount_{name}")]
+    return (counted.where(inside).withColumn("code", text.upper_code("coupon_code"))
+            .groupBy("customer_id", "code").agg(*aggs))
+
+
+def summary_from_code_totals(totals: DataFrame, roster: DataFrame, windows: list[str]) -> DataFrame:
+    """Per assigned customer: n_w and gmv_w for each window, zeros included."""
+    aggs = []
+    for name in windows:
+        aggs += [F.sum(f"n_{name}").alias(f"n_{name}"), F.sum(f"gmv_{name}").cast(MONEY_SUM).alias(f"gmv_{name}")]
+    per_customer = totals.groupBy("customer_id").agg(*aggs)
+    filled = []
+    for name in windows:
+        filled += [F.coalesce(f"n_{name}", F.lit(0).cast("bigint")).alias(f"n_{name}"),
+                   F.coalesce(f"gmv_{name}", zero_money()).cast(MONEY_SUM).alias(f"gmv_{name}")]
+    return roster.select("customer_id", "arm").join(per_customer, "customer_id", "left") \
+        .select("customer_id", "arm", *filled)
+
+
+def coded_from_code_totals(totals: DataFrame, window: str) -> DataFrame:
+    """Per (customer_id, code) with a code: orders and discount in ``window``."""
+    return (totals.where(F.col("code").isNotNull() & (F.col(f"n_{window}") > 0))
+            .select("customer_id", "code", F.col(f"n_{window}").alias("orders"),
+                    F.col(f"discount_{window}").alias("discount")))

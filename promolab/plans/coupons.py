@@ -43,10 +43,11 @@ def control_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_cost_return(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST) -> DataFrame:
     """Campaign-code discounts in post against the test arm's GMV above the control trend."""
     study = open_study(spark, data_dir)
-    summary = customer_windows(study.counted(), study.roster,
-                               {"pre": study.period(pre), "post": study.period(post)})
-    coded = _coded(study, study.period(post)).join(coupons.campaign_codes(study.tables.coupon_sends),
-                                                   "code", "left_semi")
+    totals = materialize(coupon_ops.customer_code_totals(
+        study.counted(("coupon_code", "discount_amount")), {"pre": study.period(pre), "post": study.period(post)}))
+    summary = coupon_ops.summary_from_code_totals(totals, study.roster, ["pre", "post"])
+    coded = coupon_ops.coded_from_code_totals(totals, "post").join(
+        coupons.campaign_codes(study.tables.coupon_sends), "code", "left_semi")
     discount = coded.agg(F.sum("discount").cast(MONEY_SUM).alias("discount_cost"))
     return coupon_ops.coupon_cost_return(metrics.arm_totals(summary), discount)
 
@@ -55,10 +56,12 @@ def post_redemption_retention(spark: SparkSession, data_dir: str, post: str = PO
                               next_period: str = NEXT) -> DataFrame:
     """Whether redeemers kept ordering the next month, against other post buyers."""
     study = open_study(spark, data_dir)
-    own = coupon_ops.own_code_orders(_coded(study, study.period(post)),
+    totals = materialize(coupon_ops.customer_code_totals(
+        study.counted(("coupon_code", "discount_amount")),
+        {"post": study.period(post), "next": study.period(next_period)}))
+    own = coupon_ops.own_code_orders(coupon_ops.coded_from_code_totals(totals, "post"),
                                      coupons.sent_codes(study.tables.coupon_sends))
-    summary = (customer_windows(study.counted(), study.roster,
-                                {"post": study.period(post), "next": study.period(next_period)})
+    summary = (coupon_ops.summary_from_code_totals(totals, study.roster, ["post", "next"])
                .join(own, "customer_id", "left"))
     return coupon_ops.post_redemption_retention(summary)
 
