@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolab.functions.numeric import count_where, ratio
@@ -74,26 +74,27 @@ def boxplot_outliers(values: DataFrame, value: str, by: Sequence[str], whisker:
             .drop("lower_fence", "upper_fence"))
 
 
-def histogram(values: DataFrame, value: str, bin_width: float) -> DataFrame:
+def histogram(values: DataFrame, value: str, bin_width: float, partitions: int = 64) -> DataFrame:
     """Per arm and bin used by either arm: customers, share and cumulative share.
 
     Each bin's counts for both arms are one conditional aggregation; the
-    bins then fan out into one row per arm, so no join is needed to give a
-    bin used by one arm a zero row for the other.
+    cumulative counts run over the bins in order through range partitions
+    (``ordered.running_counts``), so no task holds every bin; each bin then
+    fans out into one row per arm with customers, so a bin used by one arm
+    gets a zero row for the other without a join.
     """
     binned = values.where(F.col(value).isNotNull()) \
         .withColumn("bin", F.floor(F.col(value) / F.lit(float(bin_width))).cast("bigint"))
     per_bin = binned.groupBy("bin").agg(count_where(F.col("arm") == "test").alias("test"),
                                         count_where(F.col("arm") == "control").alias("control"))
-    long = per_bin.select("bin", F.inline(F.array(
-        F.struct(F.lit("test").alias("arm"), F.col("test").alias("customers")),
-        F.struct(F.lit("control").alias("arm"), F.col("control").alias("customers")))))
-    arm_total = F.sum("customers").over(Window.partitionBy("arm"))
-    running = Window.partitionBy("arm").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    return (long.withColumn("_total", arm_total).where(F.col("_total") > 0)
-            .withColumn("share", ratio(F.col("customers"), F.col("_total")))
-            .withColumn("cum_share", ratio(F.sum("customers").over(running), F.col("_total")))
-            .select("arm", "bin", "customers", "share", "cum_share"))
+    run = running_counts(per_bin, "bin", ["test", "control"], partitions)
+    rows = F.array(*[F.struct(F.lit(arm).alias("arm"), F.col(arm).alias("customers"),
+                              F.col(f"run_{arm}").alias("_run"), F.col(f"total_{arm}").alias("_total"))
+                     for arm in ("test", "control")])
+    return (run.select("bin", F.inline(rows)).where(F.col("_total") > 0)
+            .select("arm", "bin", "customers",
+                    ratio(F.col("customers"), F.col("_total")).alias("share"),
+                    ratio(F.col("_run"), F.col("_total")).alias("cum_share")))
 
 
 def approx_deciles(values: DataFrame, value: str, by: Sequence[str],
