@@ -14,17 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolab.session import ensure_checkpoint_dir
+from promolab.session import materialize
 
 
 def running_counts(counts: DataFrame, order_col: str, count_cols: Sequence[str],
                    partitions: int = 64) -> DataFrame:
     """Add ``run_<c>`` (inclusive running sum in ``order_col`` order) and
     ``total_<c>`` for every count column."""
-    ensure_checkpoint_dir(counts.sparkSession)
-    ranged = (counts.repartitionByRange(partitions, order_col)
-              .withColumn("_range", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(counts.repartitionByRange(partitions, order_col)
+                         .withColumn("_range", F.spark_partition_id()))
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_rt_{c}") for c in count_cols])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, open_study
 from promolab.plans.ingest import INGEST_ORDER_LOG_SQL
-from promolab.session import new_work_dir
+from promolab.session import materialize, new_work_dir
 from promolab.sources import roster as roster_rules
 from promolab.streaming import monitor, order_ingest
 
@@ -29,8 +29,7 @@ def streaming_campaign_monitor(spark: SparkSession, data_dir: str, out_dir: str
     """Stream the order log through the campaign monitor and return the final totals."""
     study = open_study(spark, data_dir)
     out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "streaming_campaign_monitor")
-    roster = roster_rules.assigned_customers(study.tables.assignments).checkpoint(eager=True) \
-        if spark.sparkContext.getCheckpointDir() else study.roster
+    roster = materialize(roster_rules.assigned_customers(study.tables.assignments))
     query = monitor.start_campaign_monitor(spark, data_dir, roster, study.calendar, f"{out}/monitor",
                                            f"{out}/checkpoint", file_pattern="purchases.parquet")
     query.awaitTermination(STREAM_TIMEOUT_SECONDS)

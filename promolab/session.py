@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -61,7 +62,13 @@ def materialize(df):
     Multi-pass operators (exact quantiles, fences joined back, rank offsets,
     model fitting) would otherwise re-run the log deduplication under each
     pass. The checkpoint lands in the shared folder, so a lost executor's
-    blocks are re-read rather than recomputed from the raw log.
+    blocks are re-read rather than recomputed from the raw log. The frame
+    is persisted while the checkpoint is written, because writing a
+    checkpoint runs a second job that would otherwise compute it again.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
