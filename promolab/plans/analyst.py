@@ -39,7 +39,7 @@ def study_sql(spark: SparkSession, data_dir: str, query: str = MONTHLY_CHANNEL_S
     return spark.sql(query, **tables)
 
 
-# Reference SQL (DuckDB) for the example analysis.
+# Equivalent DuckDB SQL for the example analysis; tests compare the job with it.
 STUDY_SQL_SQL = COUNTED_AND_ASSIGNED_SQL.replace(
     "SELECT order_id, customer_id, order_ts, amount, discount_amount, coupon_code",
     "SELECT order_id, customer_id, order_ts, amount, discount_amount, coupon_code, channel") + """

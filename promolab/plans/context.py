@@ -49,7 +49,7 @@ def open_study(spark: SparkSession, data_dir: str) -> Study:
     return Study(spark, data_dir)
 
 
-# Reference SQL (DuckDB dialect) for the two shared rules, used by tests to
+# Equivalent DuckDB SQL for the two shared rules, used by tests to
 # check the jobs against an independent formulation. Queries append their
 # own CTEs after these two: ``counted`` (counted orders with discount and
 # code) and ``assigned`` (valid roster, customer_id and arm).

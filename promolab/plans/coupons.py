@@ -77,7 +77,7 @@ def coupon_variant_breakdown(spark: SparkSession, data_dir: str, pre: str = PRE,
     return coupon_ops.variant_breakdown(summary, variants)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 _CODES = COUNTED_AND_ASSIGNED_SQL + """,
 sent AS (SELECT DISTINCT customer_id, upper(trim(coupon_code)) AS code FROM coupon_sends),
 campaign AS (SELECT DISTINCT code FROM sent),

@@ -98,7 +98,7 @@ def distribution_chart_tables(spark: SparkSession, data_dir: str, period: str =
     return metrics.comparison_series(totals)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 _TICKETS = PANEL_SQL + """,
 tickets AS (
   SELECT customer_id, arm, period, period_idx, gmv::DOUBLE / n_orders::DOUBLE AS ticket

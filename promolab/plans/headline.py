@@ -126,7 +126,7 @@ def attach_arm(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("order_id", "customer_id", "order_ts", "amount", "arm"))
 
 
-# Reference SQL (DuckDB) for the jobs above, built on the shared rules.
+# Equivalent DuckDB SQL for the jobs above, built on the shared rules; tests compare the jobs with it.
 _ARM_TOTALS = """,
 totals AS (
   SELECT arm, count(*)::BIGINT AS customers,
@@ -139,7 +139,7 @@ totals AS (
 )"""
 
 def report_sql(summary_sql: str, by: str | None = None) -> str:
-    """Reference SQL of the headline report over a ``summary`` CTE, optionally per ``by``."""
+    """Equivalent DuckDB SQL of the headline report over a ``summary`` CTE, optionally per ``by``."""
     key = f"{by}, " if by else ""
     group = f"GROUP BY arm, {by}" if by else "GROUP BY arm"
     keys_cte = (f"keys AS (SELECT DISTINCT {by} FROM summary)" if by

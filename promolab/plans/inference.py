@@ -52,7 +52,7 @@ def bootstrap_gap_interval(spark: SparkSession, data_dir: str, pre: str = PRE, p
     return inference.bootstrap_gap_interval(metrics.arm_totals(_summary(spark, data_dir, pre, post)), level)
 
 
-# Reference SQL (DuckDB) for the jobs without distribution tails or resampling.
+# Equivalent DuckDB SQL for the jobs without distribution tails or resampling; tests compare the jobs with it.
 _TOTALS = PRE_POST_SUMMARY_SQL + """,
 totals AS (
   SELECT count(*) FILTER (WHERE arm = 'test') AS ct, count(*) FILTER (WHERE arm = 'control') AS cc,

@@ -132,7 +132,7 @@ def build_customer_panel(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_panel(spark, dense, f"{_output(spark, output_dir, 'customer_panel')}/panel")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 INGEST_ORDER_LOG_SQL = """
 WITH current_version AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rk

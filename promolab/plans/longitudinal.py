@@ -78,7 +78,7 @@ def customer_baseline_features(spark: SparkSession, data_dir: str,
                                                    study.calendar.start, cutoff)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 _SPARSE = PANEL_SQL + """,
 sparse AS (SELECT * FROM panel WHERE n_orders > 0),
 sizes AS (SELECT arm, count(*) AS customers FROM assigned GROUP BY arm)"""

@@ -54,7 +54,7 @@ def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("p_value", chi2_one_dof_sf_udf(F.col("chi_square"))))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 ROSTER_CONFLICTS_SQL = """
 WITH labelled AS (
   SELECT customer_id, arm,

@@ -35,7 +35,7 @@ def report_restatement(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
             .withColumn("change", F.col("final_gap") - F.col("as_of_gap")))
 
 
-# Reference SQL (DuckDB) for the job above.
+# Equivalent DuckDB SQL for the job above; tests compare the job with it.
 _AS_OF_REPORT = CAMPAIGN_REPORT_SQL.replace(
     "FROM purchases WHERE order_id IS NOT NULL",
     "FROM purchases WHERE order_id IS NOT NULL AND ingested_at < TIMESTAMP '2024-02-01'")

@@ -98,7 +98,7 @@ def campaign_report_by_city(spark: SparkSession, data_dir: str, pre: str = PRE,
     return metrics.campaign_report(summary, by=["city"])
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 _LIFECYCLE = COUNTED_AND_ASSIGNED_SQL + """,
 windows AS (
   SELECT a.customer_id, a.arm,

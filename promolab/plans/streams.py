@@ -38,7 +38,7 @@ def streaming_campaign_monitor(spark: SparkSession, data_dir: str, out_dir: str
     return monitor.published_totals(spark, f"{out}/monitor")
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 STREAMING_ORDER_INGEST_SQL = INGEST_ORDER_LOG_SQL
 
 STREAMING_CAMPAIGN_MONITOR_SQL = COUNTED_AND_ASSIGNED_SQL + """
