@@ -84,3 +84,30 @@ def test_refresh_equals_fresh_build_and_is_idempotent(spark, data_root, tmp_path
     mark = read_watermark(spark, root)
     again = sorted(refresh_panel(spark, root, study.tables.purchases, study.roster, study.calendar).collect())
     assert again == fresh and read_watermark(spark, root) == mark
+
+
+def test_monitor_incremental_batches_and_replay(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/odd"
+    study = open_study(spark, data_dir)
+    slices = _split_log(spark, data_dir, str(tmp_path / "slices"), 3)
+    source = tmp_path / "source"
+    out, checkpoint = str(tmp_path / "m"), str(tmp_path / "ck")
+    _copy_slice(spark, slices[0], str(source / "slice=0"))
+    first = monitor.start_campaign_monitor(spark, str(source), study.roster, study.calendar, out, checkpoint,
+                                           max_files_per_trigger=1)
+    first.awaitTermination(600)
+    # Replaying an applied batch, as after a crash before the stream recorded it, changes nothing.
+    log = open_study(spark, data_dir).tables.purchases
+    before = sorted(monitor.published_totals(spark, out).collect())
+    monitor.apply_batch(spark, spark.read.parquet(slices[0]), 0, out, study.roster, study.calendar)
+    assert sorted(monitor.published_totals(spark, out).collect()) == before
+    for k, path in enumerate(slices[1:], start=1):
+        _copy_slice(spark, path, str(source / f"slice={k}"))
+    second = monitor.start_campaign_monitor(spark, str(source), study.roster, study.calendar, out, checkpoint,
+                                            max_files_per_trigger=1)
+    second.awaitTermination(600)
+    from promolab.operators import panel
+    expected = panel.period_arm_totals(study.counted(), study.roster, study.calendar) \
+        .where(F.col("orders") > 0).select("period", "arm", "orders", "buyers", "gmv")
+    assert sorted(monitor.published_totals(spark, out).collect()) == sorted(expected.collect())
+    assert log.count() > 0
