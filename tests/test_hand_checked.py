@@ -110,3 +110,35 @@ def test_arm_gap_side_by_side(spark):
     rows = {r.segment: r for r in arm_gap(df, "share", ["segment"]).collect()}
     assert rows["a"].gap == pytest.approx(20.0)
     assert rows["b"].control is None and rows["b"].gap is None
+
+
+def test_headline_shaped_campaign(spark, tmp_path):
+    """Constructed (not real) data that lands on +7 pp, 96% growth in both arms and +1 pp GMV growth."""
+    from tests.builders import purchase, roster
+    orders, order_id = [], 0
+
+    def add(customer, when, amount="50.00"):
+        nonlocal order_id
+        order_id += 1
+        orders.append(purchase(order_id, customer, when, amount))
+
+    def arm(first_id, ones, twos, threes, premium_single=False):
+        ids = list(range(first_id, first_id + 100))
+        for c in ids:
+            add(c, "2023-12-10 12:00:00")
+        counts = [1] * ones + [2] * twos + [3] * threes
+        for k, (c, n) in enumerate(zip(ids, counts)):
+            for j in range(n):
+                amount = "100.00" if premium_single and k == 0 and n == 1 else "50.00"
+                add(c, f"2024-01-{10 + j:02d} 12:00:00", amount)
+        return ids
+
+    test_ids = arm(1, 43, 18, 39, premium_single=True)
+    control_ids = arm(1001, 50, 4, 46)
+    folder = write_study(spark, str(tmp_path / "shaped"), orders, roster(test_ids, control_ids))
+    rows = {r.metric: r for r in headline.campaign_report(spark, folder).collect()}
+    assert rows["frequency_increase_share"].gap == pytest.approx(7.0)
+    assert rows["order_volume_growth"].test == pytest.approx(0.96)
+    assert rows["order_volume_growth"].control == pytest.approx(0.96)
+    assert rows["gmv_growth"].test == pytest.approx(0.97)
+    assert rows["gmv_growth"].gap == pytest.approx(1.0)

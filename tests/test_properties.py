@@ -102,3 +102,18 @@ def test_report_needs_a_valid_roster(spark, tmp_path):
     folder = write_study(spark, str(tmp_path / "bad"), HAND_CHECKED_ORDERS, [(1, "holdout", when), (2, None, when)])
     with pytest.raises(RosterError):
         headline.campaign_report(spark, folder)
+
+
+def test_matching_removes_baseline_order_imbalance(spark, data_root):
+    from promolab.operators import compare
+    data_dir = f"{data_root}/sf0.01"
+    summary = headline.pre_post_summary(open_study(spark, data_dir))
+    covariates = summary.select("customer_id", "arm", F.col("n_pre").alias("n_orders"))
+    before = compare.baseline_balance(covariates, ["n_orders"]).collect()[0].smd
+    pairs = design.match_on_history(spark, data_dir)
+    matched_ids = pairs.select(F.col("test_customer_id").alias("customer_id")).unionByName(
+        pairs.select(F.col("control_customer_id").alias("customer_id")))
+    after = compare.baseline_balance(covariates.join(matched_ids, "customer_id", "left_semi"), ["n_orders"]).collect()[0]
+    assert before is not None and abs(before) > 0
+    assert after.smd == pytest.approx(0.0, abs=1e-12)
+    assert after.mean_test == pytest.approx(after.mean_control)
