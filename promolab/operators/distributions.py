@@ -2,8 +2,9 @@
 
 All of them start from per-customer values (one row per customer and
 month), so the heavy per-order work is already folded away. Boxplot fences
-are one row per group (arm x month), a table whose size is bounded by the
-calendar, so joining them back is broadcast.
+are one row per group; for the study's arm x month groups that table is
+tiny and adaptive execution broadcasts it when joining it back, while a
+caller grouping by something larger gets a shuffle join instead.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def boxplot_stats(values: DataFrame, value: str, by: Sequence[str], whisker: flo
     x = F.col(value)
     inside = (x >= F.col("lower_fence")) & (x <= F.col("upper_fence"))
     ends = (values.where(x.isNotNull())
-            .join(F.broadcast(fences.select(*by, "lower_fence", "upper_fence")), list(by))
+            .join(fences.select(*by, "lower_fence", "upper_fence"), list(by))
             .groupBy(*by)
             .agg(F.min(F.when(inside, x)).alias("lower_whisker"),
                  F.max(F.when(inside, x)).alias("upper_whisker"),
@@ -69,7 +70,7 @@ def boxplot_outliers(values: DataFrame, value: str, by: Sequence[str], whisker:
     x = F.col(value)
     side = F.when(x < F.col("lower_fence"), "low").when(x > F.col("upper_fence"), "high")
     return (values.where(x.isNotNull())
-            .join(F.broadcast(fences.select(*by, "lower_fence", "upper_fence")), list(by))
+            .join(fences.select(*by, "lower_fence", "upper_fence"), list(by))
             .withColumn("side", side).where(F.col("side").isNotNull())
             .drop("lower_fence", "upper_fence"))
 
