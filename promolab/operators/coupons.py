@@ -175,3 +175,26 @@ def coded_from_code_totals(totals: DataFrame, window: str) -> DataFrame:
     return (totals.where(F.col("code").isNotNull() & (F.col(f"n_{window}") > 0))
             .select("customer_id", "code", F.col(f"n_{window}").alias("orders"),
                     F.col(f"discount_{window}").alias("discount")))
+
+
+def discount_depth(code_totals: DataFrame, sent: DataFrame, variants: DataFrame, window: str) -> DataFrame:
+    """Per coupon type and value: how deep the discounts of redeemed orders went.
+
+    ``code_totals`` comes from ``customer_code_totals``; an order is a
+    redemption when it used a code sent to its customer; ``variants`` gives
+    each recipient's counting coupon (customer_id, coupon_type, coupon_value).
+    """
+    own = (code_totals.where(F.col("code").isNotNull() & (F.col(f"n_{window}") > 0))
+           .join(sent, ["customer_id", "code"], "inner")
+           .groupBy("customer_id")
+           .agg(F.sum(f"n_{window}").alias("orders"), F.sum(f"gmv_{window}").alias("gmv"),
+                F.sum(f"discount_{window}").alias("discount")))
+    per_variant = (own.join(variants, "customer_id", "inner")
+                   .groupBy("coupon_type", "coupon_value")
+                   .agg(F.count(F.lit(1)).alias("redeemers"),
+                        F.sum("orders").cast("bigint").alias("redeemed_orders"),
+                        F.sum("gmv").cast(MONEY_SUM).alias("gmv"),
+                        F.sum("discount").cast(MONEY_SUM).alias("discount")))
+    return per_variant.select("coupon_type", "coupon_value", "redeemers", "redeemed_orders", "gmv", "discount",
+                              ratio(F.col("discount"), F.col("redeemed_orders")).alias("discount_per_order"),
+                              ratio(F.col("discount"), F.col("gmv")).alias("discount_share"))

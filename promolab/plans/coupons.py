@@ -77,6 +77,16 @@ def coupon_variant_breakdown(spark: SparkSession, data_dir: str, pre: str = PRE,
     return coupon_ops.variant_breakdown(summary, variants)
 
 
+def discount_depth_by_variant(spark: SparkSession, data_dir: str, post: str = POST) -> DataFrame:
+    """Per coupon type and value: redeemers, redeemed orders in post, their GMV
+    and discount, discount per order and discount as a share of basket value."""
+    study = open_study(spark, data_dir)
+    totals = coupon_ops.customer_code_totals(study.counted(("coupon_code", "discount_amount")),
+                                             {"post": study.period(post)})
+    variants = coupons.first_coupons(study.tables.coupon_sends).select("customer_id", "coupon_type", "coupon_value")
+    return coupon_ops.discount_depth(totals, coupons.sent_codes(study.tables.coupon_sends), variants, "post")
+
+
 # Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 _CODES = COUNTED_AND_ASSIGNED_SQL + """,
 sent AS (SELECT DISTINCT customer_id, upper(trim(coupon_code)) AS code FROM coupon_sends),
@@ -194,3 +204,26 @@ SELECT t.*, c.control_increase_share, c.control_gmv_growth,
        (t.test_increase_share - c.control_increase_share) * 100.0 AS increase_gap_pp,
        (t.test_gmv_growth - c.control_gmv_growth) * 100.0 AS gmv_growth_gap_pp
 FROM t LEFT JOIN c ON c.tier = t.tier"""
+
+DISCOUNT_DEPTH_BY_VARIANT_SQL = _CODES + """,
+own_orders AS (
+  SELECT c.customer_id, count(*) AS orders, sum(o.amount) AS gmv, sum(coalesce(o.discount_amount, 0)) AS discount
+  FROM counted o
+  JOIN (SELECT DISTINCT customer_id, code FROM sent) c
+    ON c.customer_id = o.customer_id AND c.code = nullif(upper(trim(o.coupon_code)), '')
+  WHERE o.order_ts >= TIMESTAMP '2024-01-01' AND o.order_ts < TIMESTAMP '2024-02-01'
+  GROUP BY c.customer_id
+), firsts AS (
+  SELECT customer_id, coupon_type, coupon_value FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY sent_at, coupon_code) AS rk
+    FROM (SELECT DISTINCT * FROM coupon_sends))
+  WHERE rk = 1
+), per_variant AS (
+  SELECT f.coupon_type, f.coupon_value, count(*)::BIGINT AS redeemers, sum(o.orders)::BIGINT AS redeemed_orders,
+         sum(o.gmv)::DECIMAL(28,2) AS gmv, sum(o.discount)::DECIMAL(28,2) AS discount
+  FROM own_orders o JOIN firsts f ON f.customer_id = o.customer_id
+  GROUP BY f.coupon_type, f.coupon_value
+)
+SELECT *, discount::DOUBLE / nullif(redeemed_orders, 0)::DOUBLE AS discount_per_order,
+       discount::DOUBLE / nullif(gmv::DOUBLE, 0) AS discount_share
+FROM per_variant"""
