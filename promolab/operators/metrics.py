@@ -203,3 +203,47 @@ def channel_mix_shift(counted: DataFrame, roster: DataFrame, pre: Period, post:
     share_post = ratio(F.col("orders_post"), F.sum("orders_post").over(arm))
     return (per_arm.withColumn("share_pre", share_pre).withColumn("share_post", share_post)
             .withColumn("change_pp", pp(F.col("share_post") - F.col("share_pre"))))
+
+
+def merchant_concentration(counted: DataFrame, roster: DataFrame, period: Period, top: int) -> DataFrame:
+    """Per arm: the ``top`` merchants by GMV in ``period``, each with its share of
+    the arm's GMV and the running share.
+
+    Orders fold per (customer, merchant) before the roster join. The rank
+    filter lets Spark keep only ``top`` rows per arm in each task before the
+    shuffle (a partial window group limit), so the window never holds an
+    arm's whole merchant list.
+    """
+    inside = counted.where(in_period(F.col("order_ts"), period))
+    per_customer = inside.groupBy("customer_id", "merchant_id").agg(F.sum("amount").alias("gmv"))
+    per_merchant = (per_customer.join(roster.select("customer_id", "arm"), "customer_id", "inner")
+                    .groupBy("arm", "merchant_id").agg(F.sum("gmv").alias("gmv")))
+    arm_total = per_merchant.groupBy("arm").agg(F.sum("gmv").alias("_arm_gmv"))
+    ranked = (per_merchant
+              .withColumn("rank", F.row_number().over(
+                  Window.partitionBy("arm").orderBy(F.col("gmv").desc(), F.col("merchant_id"))))
+              .where(F.col("rank") <= top))
+    running = Window.partitionBy("arm").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranked.join(arm_total, "arm")
+            .select("arm", F.col("rank").cast("int").alias("rank"), "merchant_id", "gmv",
+                    ratio(F.col("gmv"), F.col("_arm_gmv")).alias("share"),
+                    ratio(F.sum("gmv").over(running), F.col("_arm_gmv")).alias("cum_share")))
+
+
+def weekly_buyer_shares(summary: DataFrame, weeks: list[tuple[str, str]]) -> DataFrame:
+    """Per week: each arm's share of assigned customers with an order that week, and the gap in pp.
+
+    ``summary`` has one row per assigned customer with an ``n_<key>`` column
+    for every (key, label) in ``weeks``.
+    """
+    aggs = [count_where(F.col("arm") == arm).alias(f"_c_{arm}") for arm in ARMS]
+    for key, _ in weeks:
+        for arm in ARMS:
+            aggs.append(count_where((F.col("arm") == arm) & (F.col(f"n_{key}") > 0)).alias(f"_b_{key}_{arm}"))
+    totals = summary.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(i + 1).alias("week"), F.lit(label).alias("days"),
+                              ratio(F.col(f"_b_{key}_test"), F.col("_c_test")).alias("buyer_share_test"),
+                              ratio(F.col(f"_b_{key}_control"), F.col("_c_control")).alias("buyer_share_control"))
+                     for i, (key, label) in enumerate(weeks)])
+    return (totals.select(F.inline(rows))
+            .withColumn("gap_pp", pp(F.col("buyer_share_test") - F.col("buyer_share_control"))))

@@ -21,6 +21,7 @@ from promolab.plans.context import (
     open_study,
 )
 from promolab.session import new_work_dir
+from promolab.sources.calendar import week_windows
 from promolab.sources.roster import validate_roster
 
 
@@ -112,6 +113,22 @@ def channel_mix_shift(spark: SparkSession, data_dir: str, pre: str = PRE, post:
     return metrics.channel_mix_shift(study.counted(("channel",)), study.roster, study.period(pre), study.period(post))
 
 
+def merchant_concentration_by_arm(spark: SparkSession, data_dir: str, post: str = POST, top: int = 10) -> DataFrame:
+    """Per arm: the top merchants by campaign-month GMV and their shares of the arm's GMV."""
+    study = open_study(spark, data_dir)
+    return metrics.merchant_concentration(study.counted(("merchant_id",)), study.roster, study.period(post), top)
+
+
+def holdout_decay(spark: SparkSession, data_dir: str, post: str = POST) -> DataFrame:
+    """Per week of the campaign month (days 1-7, 8-14, 15-21, 22-28, 29-end):
+    each arm's share of customers ordering that week and the gap, to see how
+    fast the effect fades after the send."""
+    study = open_study(spark, data_dir)
+    weeks = week_windows(study.period(post))
+    summary = panel.customer_windows(study.counted(), study.roster, {key: p for key, _, p in weeks})
+    return metrics.weekly_buyer_shares(summary, [(key, label) for key, label, _ in weeks])
+
+
 def label_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted orders inside the calendar, tagged with their month."""
     study = open_study(spark, data_dir)
@@ -269,3 +286,41 @@ per_arm AS (
 )
 SELECT arm, channel, orders_pre, orders_post, share_pre, share_post, (share_post - share_pre) * 100.0 AS change_pp
 FROM shares"""
+
+MERCHANT_CONCENTRATION_BY_ARM_SQL = COUNTED_AND_ASSIGNED_SQL.replace(
+    "SELECT order_id, customer_id, order_ts, amount, discount_amount, coupon_code",
+    "SELECT order_id, customer_id, order_ts, amount, discount_amount, coupon_code, merchant_id") + """,
+per_merchant AS (
+  SELECT a.arm, o.merchant_id, sum(o.amount) AS gmv
+  FROM counted o JOIN assigned a ON a.customer_id = o.customer_id
+  WHERE o.order_ts >= TIMESTAMP '2024-01-01' AND o.order_ts < TIMESTAMP '2024-02-01'
+  GROUP BY a.arm, o.merchant_id
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY arm ORDER BY gmv DESC, merchant_id) AS rank,
+         sum(gmv) OVER (PARTITION BY arm) AS arm_gmv
+  FROM per_merchant
+)
+SELECT arm, rank::INTEGER AS rank, merchant_id, gmv::DECIMAL(28,2) AS gmv, gmv::DOUBLE / arm_gmv::DOUBLE AS share,
+       (sum(gmv) OVER (PARTITION BY arm ORDER BY rank))::DOUBLE / arm_gmv::DOUBLE AS cum_share
+FROM ranked WHERE rank <= 10"""
+
+HOLDOUT_DECAY_SQL = COUNTED_AND_ASSIGNED_SQL + """,
+weeks AS (
+  SELECT * FROM (VALUES (1, '1-7', TIMESTAMP '2024-01-01', TIMESTAMP '2024-01-08'),
+                        (2, '8-14', TIMESTAMP '2024-01-08', TIMESTAMP '2024-01-15'),
+                        (3, '15-21', TIMESTAMP '2024-01-15', TIMESTAMP '2024-01-22'),
+                        (4, '22-28', TIMESTAMP '2024-01-22', TIMESTAMP '2024-01-29'),
+                        (5, '29-31', TIMESTAMP '2024-01-29', TIMESTAMP '2024-02-01')) w(week, days, s, e)
+), sizes AS (SELECT count(*) FILTER (WHERE arm = 'test') AS ct, count(*) FILTER (WHERE arm = 'control') AS cc FROM assigned),
+buyers AS (
+  SELECT w.week, w.days,
+         count(DISTINCT o.customer_id) FILTER (WHERE a.arm = 'test') AS bt,
+         count(DISTINCT o.customer_id) FILTER (WHERE a.arm = 'control') AS bc
+  FROM weeks w LEFT JOIN counted o ON o.order_ts >= w.s AND o.order_ts < w.e
+  LEFT JOIN assigned a ON a.customer_id = o.customer_id
+  GROUP BY w.week, w.days
+)
+SELECT b.week::INTEGER AS week, b.days, b.bt::DOUBLE / nullif(s.ct, 0) AS buyer_share_test,
+       b.bc::DOUBLE / nullif(s.cc, 0) AS buyer_share_control,
+       (b.bt::DOUBLE / nullif(s.ct, 0) - b.bc::DOUBLE / nullif(s.cc, 0)) * 100.0 AS gap_pp
+FROM buyers b, sizes s"""

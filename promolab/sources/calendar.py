@@ -85,6 +85,22 @@ def load_calendar(periods: DataFrame) -> Calendar:
     return Calendar(parsed)
 
 
+def week_windows(period: Period) -> list[tuple[str, str, Period]]:
+    """Split a period into consecutive 7-day windows (the last may be shorter).
+
+    Returns (key, label, window) with keys w1, w2, ... and labels naming the
+    days of the month, such as '1-7'.
+    """
+    out = []
+    start, k = period.start, 1
+    while start < period.end:
+        end = min(start + dt.timedelta(days=7), period.end)
+        last = end - dt.timedelta(days=1)
+        out.append((f"w{k}", f"{start.day}-{last.day}", Period(f"{period.name} w{k}", -1, start, end)))
+        start, k = end, k + 1
+    return out
+
+
 def ts_literal(day: dt.date) -> Column:
     return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
 
