@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from promolab.functions import text
 
 from promolab.functions.numeric import count_where, growth, pp, ratio, sum_where, zero_money
+from promolab.session import materialize
 from promolab.sources.calendar import Period, in_period
 from promolab.sources.roster import ARMS
 
@@ -216,8 +217,8 @@ def merchant_concentration(counted: DataFrame, roster: DataFrame, period: Period
     """
     inside = counted.where(in_period(F.col("order_ts"), period))
     per_customer = inside.groupBy("customer_id", "merchant_id").agg(F.sum("amount").alias("gmv"))
-    per_merchant = (per_customer.join(roster.select("customer_id", "arm"), "customer_id", "inner")
-                    .groupBy("arm", "merchant_id").agg(F.sum("gmv").alias("gmv")))
+    per_merchant = materialize(per_customer.join(roster.select("customer_id", "arm"), "customer_id", "inner")
+                               .groupBy("arm", "merchant_id").agg(F.sum("gmv").alias("gmv")))
     arm_total = per_merchant.groupBy("arm").agg(F.sum("gmv").alias("_arm_gmv"))
     ranked = (per_merchant
               .withColumn("rank", F.row_number().over(

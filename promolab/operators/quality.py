@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from promolab.functions import text
 from promolab.functions.numeric import count_where, ratio, zero_money, MONEY_SUM
 from promolab.sources.calendar import Calendar, in_range, period_of, in_calendar
-from promolab.sources.order_log import DEFAULT_WINDOW, current_versions
+from promolab.sources.order_log import DEFAULT_WINDOW
 
 KNOWN_STATUSES = ("delivered", "cancelled", "refunded")
 DAY_MICROS = 86_400_000_000.0
@@ -38,6 +38,7 @@ def order_versions(purchases: DataFrame) -> DataFrame:
     return (purchases.where(F.col("order_id").isNotNull())
             .groupBy("order_id", "ingested_at")
             .agg(F.count(F.lit(1)).alias("copies"),
+                 F.max("customer_id").alias("customer_id"),
                  F.max("order_ts").alias("order_ts"),
                  F.max("status").alias("status"),
                  F.max("amount").alias("amount"),
@@ -58,38 +59,51 @@ def order_history(purchases: DataFrame) -> DataFrame:
 
 def order_quality_report(purchases: DataFrame, shoppers: DataFrame,
                          window: tuple[dt.date, dt.date] = DEFAULT_WINDOW) -> DataFrame:
-    """One row per check with the number of rows or orders it finds."""
-    history = order_history(purchases)
-    log_checks = history.agg(
+    """One row per check with the number of rows or orders it finds.
+
+    One pipeline serves every check: versions per (order, ingested_at), one
+    row per order with its current version, then one row per current
+    customer (the busiest account folds map-side), joined to the customer
+    table and summed once.
+    """
+    versions = order_versions(purchases)
+    current = F.max_by(F.struct("customer_id", "order_ts", "amount", "status"), "ingested_at")
+    history = (versions.groupBy("order_id")
+               .agg(F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
+                    F.min("ingested_at").alias("first_ingested_at"),
+                    F.min_by("order_ts", "ingested_at").alias("first_order_ts"),
+                    current.alias("_cur")))
+    start, end = window
+    ts = F.col("_cur.order_ts")
+    late = days_between(F.col("first_order_ts"), F.col("first_ingested_at")) > 1.0
+    status = F.col("_cur.status")
+    flags = {
+        "null_order_ts": ts.isNull(),
+        "null_amount": F.col("_cur.amount").isNull(),
+        "outside_calendar": ts.isNotNull() & ~in_range(ts, start, end),
+        "unknown_status": status.isNull() | ~text.folded(status).isin(*KNOWN_STATUSES),
+        "negative_amount": F.col("_cur.amount") < 0,
+        "late_arrival": late,
+    }
+    per_customer = (history.groupBy(F.col("_cur.customer_id").alias("customer_id"))
+                    .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_versions").alias("n_versions"),
+                         F.count(F.lit(1)).alias("orders"),
+                         *[count_where(cond).alias(name) for name, cond in flags.items()]))
+    known = shoppers.select("customer_id", F.lit(True).alias("_known")).distinct()
+    joined = per_customer.join(known, "customer_id", "left")
+    no_customer = F.col("customer_id").isNull()
+    unknown = F.col("customer_id").isNotNull() & F.col("_known").isNull()
+    totals = joined.agg(
         F.sum("n_rows").alias("all_rows"),
         (F.sum("n_rows") - F.sum("n_versions")).alias("exact_repeat"),
-        (F.sum("n_versions") - F.count(F.lit(1))).alias("superseded_version"),
-        count_where(days_between(F.col("first_order_ts"), F.col("first_ingested_at")) > 1.0)
-        .alias("late_arrival"))
-    current = current_versions(purchases, ["customer_id", "order_ts", "amount", "status"])
-    start, end = window
-    ts = F.col("order_ts")
-    current_checks = current.agg(
-        count_where(F.col("customer_id").isNull()).alias("null_customer"),
-        count_where(ts.isNull()).alias("null_order_ts"),
-        count_where(F.col("amount").isNull()).alias("null_amount"),
-        count_where(ts.isNotNull() & ~in_range(ts, start, end)).alias("outside_calendar"),
-        count_where(~text.folded("status").isin(*KNOWN_STATUSES)
-                    | F.col("status").isNull()).alias("unknown_status"),
-        count_where(F.col("amount") < 0).alias("negative_amount"))
-    per_customer = (current.where(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
-    unknown = (per_customer.join(shoppers.select("customer_id"), "customer_id", "left_anti")
-               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unknown_customer")))
-
-    def long(df: DataFrame) -> DataFrame:
-        cols = df.columns
-        rows = F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("rows"))
-                         for c in cols])
-        return df.select(F.inline(rows))
-
-    found = long(log_checks).unionByName(long(current_checks)).unionByName(long(unknown))
-    return found.select("check", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
+        (F.sum("n_versions") - F.sum("orders")).alias("superseded_version"),
+        F.sum(F.when(no_customer, F.col("orders"))).alias("null_customer"),
+        *[F.sum(name).alias(name) for name in ("null_order_ts", "null_amount", "outside_calendar")],
+        F.sum(F.when(unknown, F.col("orders"))).alias("unknown_customer"),
+        *[F.sum(name).alias(name) for name in ("unknown_status", "negative_amount", "late_arrival")])
+    rows = F.array(*[F.struct(F.lit(c).alias("check"),
+                              F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("rows")) for c in QUALITY_CHECKS])
+    return totals.select(F.inline(rows))
 
 
 def duplicate_order_versions(purchases: DataFrame) -> DataFrame:
