@@ -142,3 +142,39 @@ def test_headline_shaped_campaign(spark, tmp_path):
     assert rows["order_volume_growth"].control == pytest.approx(0.96)
     assert rows["gmv_growth"].test == pytest.approx(0.97)
     assert rows["gmv_growth"].gap == pytest.approx(1.0)
+
+
+def test_study_sql_runs_custom_queries(spark, hand_dir):
+    from promolab.plans import analyst
+    df = analyst.study_sql(spark, hand_dir, "SELECT arm, count(*) AS n FROM {roster} GROUP BY arm")
+    assert {r.arm: r.n for r in df.collect()} == {"test": 4, "control": 4}
+
+
+def test_ingest_side_outputs(spark, tmp_path):
+    import datetime as dt
+    from promolab.plans import ingest
+    from tests.builders import purchase
+    when = dt.datetime(2023, 12, 20)
+    orders = [purchase(1, 1, "2024-01-05 10:00:00", "10.00", status=" Delivered "),
+              purchase(2, None, "2024-01-05 10:00:00", "10.00"),
+              purchase(3, 1, "1970-01-01 00:00:00", "10.00"),
+              purchase(4, 1, "2024-01-06 10:00:00", None),
+              purchase(5, 1, "2024-01-07 10:00:00", "5.00", coupon_code="  jan24-abc ",
+                       city="  Sa\u0303o   Teodoro ")]
+    roster_rows = [(1, "test", when), (2, "controle", when), (3, "tst", when), (4, "test", when), (4, "control", when)]
+    folder = write_study(spark, str(tmp_path / "in"), orders, roster_rows,
+                         shoppers=[(1, when, "Porto Claro", "plus", "ios", 1990, True)])
+    out = str(tmp_path / "out")
+    clean = {r.order_id: r for r in ingest.ingest_order_log(spark, folder, out).collect()}
+    assert set(clean) == {1, 5}
+    assert clean[1].status == "delivered" and clean[5].coupon_code == "JAN24-ABC"
+    assert clean[5].delivery_city == "São Teodoro" and clean[5].period == "2024-01"
+    reasons = {r.order_id: r.reason for r in spark.read.parquet(f"{out}/quarantine_orders").collect()}
+    assert reasons == {2: "null_customer", 3: "outside_calendar", 4: "null_amount"}
+    roster_out = str(tmp_path / "roster")
+    valid = {r.customer_id: (r.arm, r.in_customer_table) for r in ingest.ingest_roster(spark, folder, roster_out).collect()}
+    assert valid == {1: ("test", True), 2: ("control", False)}
+    set_aside = {r.customer_id: r.reason for r in spark.read.parquet(f"{roster_out}/roster_quarantine").collect()}
+    assert set_aside == {3: "unknown_label", 4: "both_arms"}
+    counts = {r.arm: r.customers for r in spark.read.parquet(f"{roster_out}/roster_counts").collect()}
+    assert counts == {"test": 1, "control": 1}
