@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from promolab.functions import text
 from promolab.functions.numeric import count_where, ratio, zero_money, MONEY_SUM
-from promolab.sources.calendar import Calendar, in_range, period_of, in_calendar
+from promolab.sources.calendar import Calendar, in_calendar, in_range, period_of, ts_literal
 from promolab.sources.order_log import DEFAULT_WINDOW
 
 KNOWN_STATUSES = ("delivered", "cancelled", "refunded")
@@ -131,7 +131,7 @@ def late_arrival_report(purchases: DataFrame, calendar: Calendar) -> DataFrame:
     ts = F.col("current_order_ts")
     ends = {p.name: p.end for p in calendar.periods}
     end_of = F.create_map(*[x for name, end in ends.items()
-                            for x in (F.lit(name), F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz"))])
+                            for x in (F.lit(name), ts_literal(end))])
     tagged = (history.where(in_calendar(ts, calendar))
               .withColumn("period", period_of(ts, calendar)))
     late = F.col("first_ingested_at") >= end_of[F.col("period")]

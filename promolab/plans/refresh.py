@@ -28,7 +28,7 @@ from promolab.functions.numeric import MONEY_SUM
 from promolab.operators import panel as panel_ops
 from promolab.plans.ingest import read_panel, write_panel
 from promolab.sources import order_log
-from promolab.sources.calendar import Calendar
+from promolab.sources.calendar import Calendar, ts_literal
 from promolab.streaming.order_state import path_exists
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("applied_below", T.TimestampNTZType())])
@@ -52,7 +52,7 @@ def write_watermark(spark: SparkSession, root: str, applied_below: dt.datetime)
 def build_panel_snapshot(spark: SparkSession, root: str, log: DataFrame, roster: DataFrame,
                          calendar: Calendar, applied_below: dt.datetime) -> DataFrame:
     """Build and store the panel from the log rows ingested before ``applied_below``."""
-    before = log.where(F.col("ingested_at") < F.lit(applied_below).cast("timestamp_ntz"))
+    before = log.where(F.col("ingested_at") < ts_literal(applied_below))
     dense = panel_ops.customer_panel(order_log.counted_orders(before), roster, calendar)
     stored = write_panel(spark, dense, _paths(root)[0])
     write_watermark(spark, root, applied_below)
@@ -71,8 +71,8 @@ def _contribution(versions: DataFrame, calendar: Calendar, sign: int) -> DataFra
 def panel_changes(log: DataFrame, roster: DataFrame, calendar: Calendar,
                   applied_below: dt.datetime, new_bound: dt.datetime) -> DataFrame:
     """Per assigned (customer, month): the change in n_orders and gmv."""
-    old_bound = F.lit(applied_below).cast("timestamp_ntz")
-    upper = F.lit(new_bound).cast("timestamp_ntz")
+    old_bound = ts_literal(applied_below)
+    upper = ts_literal(new_bound)
     touched = (log.where((F.col("ingested_at") >= old_bound) & (F.col("ingested_at") < upper))
                .select("order_id").distinct())
     versions = log.where(F.col("ingested_at") < upper).join(touched, "order_id", "left_semi")
@@ -89,7 +89,7 @@ def refresh_panel(spark: SparkSession, root: str, log: DataFrame, roster: DataFr
     """Apply log rows at or above the stored watermark to the stored panel."""
     panel_path, _, staging_root = _paths(root)
     applied_below = read_watermark(spark, root)
-    high = (log.where(F.col("ingested_at") >= F.lit(applied_below).cast("timestamp_ntz"))
+    high = (log.where(F.col("ingested_at") >= ts_literal(applied_below))
             .agg(F.max("ingested_at").alias("m")).collect()[0].m)
     if high is None:
         return read_panel(spark, panel_path)

@@ -11,6 +11,7 @@ from promolab.operators import metrics, panel
 from promolab.plans.context import POST, PRE, Study, open_study
 from promolab.plans.headline import CAMPAIGN_REPORT_SQL
 from promolab.sources import order_log
+from promolab.sources.calendar import ts_literal
 
 RESTATEMENT_CUTOFF = dt.datetime(2024, 2, 1)
 
@@ -27,7 +28,7 @@ def report_restatement(spark: SparkSession, data_dir: str, cutoff: dt.datetime =
     the complete log, and the change."""
     study = open_study(spark, data_dir)
     log = study.tables.purchases
-    as_of = report_from_log(study, log.where(F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")),
+    as_of = report_from_log(study, log.where(F.col("ingested_at") < ts_literal(cutoff)),
                             pre, post)
     final = report_from_log(study, log, pre, post)
     return (as_of.select("metric", F.col("gap").alias("as_of_gap"))

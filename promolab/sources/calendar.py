@@ -101,8 +101,15 @@ def week_windows(period: Period) -> list[tuple[str, str, Period]]:
     return out
 
 
-def ts_literal(day: dt.date) -> Column:
-    return F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
+def ts_literal(value: dt.date | dt.datetime) -> Column:
+    """A zoneless timestamp literal, cast from ISO text so no time zone applies.
+
+    (A Python datetime literal would pass through the Python process's zone
+    and the session zone on its way to timestamp_ntz.)
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def in_range(ts: Column, start: dt.date, end: dt.date) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from promolab.functions import text
 from promolab.functions.numeric import MONEY
+from promolab.sources.calendar import ts_literal
 
 CLEAN_COLUMNS = [
     "order_id", "customer_id", "order_ts", "amount", "discount_amount", "coupon_code",
@@ -72,8 +73,8 @@ def rejection_reason(window: tuple[dt.date, dt.date] = DEFAULT_WINDOW) -> F.Colu
     return (F.when(F.col("customer_id").isNull(), "null_customer")
             .when(F.col("order_ts").isNull(), "null_order_ts")
             .when(F.col("amount").isNull(), "null_amount")
-            .when((F.col("order_ts") < F.lit(start).cast("timestamp_ntz"))
-                  | (F.col("order_ts") >= F.lit(end).cast("timestamp_ntz")), "outside_calendar"))
+            .when((F.col("order_ts") < ts_literal(start))
+                  | (F.col("order_ts") >= ts_literal(end)), "outside_calendar"))
 
 
 def normalise_current(current: DataFrame, window: tuple[dt.date, dt.date] = DEFAULT_WINDOW) -> DataFrame:

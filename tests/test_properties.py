@@ -117,3 +117,19 @@ def test_matching_removes_baseline_order_imbalance(spark, data_root):
     assert before is not None and abs(before) > 0
     assert after.smd == pytest.approx(0.0, abs=1e-12)
     assert after.mean_test == pytest.approx(after.mean_control)
+
+
+def test_session_time_zone_does_not_move_period_bounds(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted(headline.campaign_report(spark, data_dir).collect())
+        utc_panel = headline.purchase_frequency(spark, data_dir).collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        local = sorted(headline.campaign_report(spark, data_dir).collect())
+        local_panel = headline.purchase_frequency(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
+    assert sorted(utc_panel) == sorted(local_panel)
