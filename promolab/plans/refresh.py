@@ -29,7 +29,7 @@ from promolab.operators import panel as panel_ops
 from promolab.plans.ingest import read_panel, write_panel
 from promolab.sources import order_log
 from promolab.sources.calendar import Calendar, ts_literal
-from promolab.streaming.order_state import path_exists
+from promolab.streaming.order_state import mark_created, path_exists, remove_created
 
 WATERMARK_SCHEMA = T.StructType([T.StructField("applied_below", T.TimestampNTZType())])
 
@@ -96,6 +96,7 @@ def refresh_panel(spark: SparkSession, root: str, log: DataFrame, roster: DataFr
     new_bound = high + dt.timedelta(microseconds=1)
     staging = f"{staging_root}/applied_below={new_bound.strftime('%Y%m%dT%H%M%S%f')}"
     if not path_exists(spark, f"{staging}/_SUCCESS"):
+        mark_created(staging)
         changes = panel_changes(log, roster, calendar, applied_below, new_bound).persist()
         months = [r.period for r in changes.select("period").distinct().collect()]
         stored = read_panel(spark, panel_path).where(F.col("period").isin(months))
@@ -113,4 +114,5 @@ def refresh_panel(spark: SparkSession, root: str, log: DataFrame, roster: DataFr
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(panel_path))
     write_watermark(spark, root, new_bound)
+    remove_created(spark, staging)
     return read_panel(spark, panel_path)

@@ -33,8 +33,11 @@ from promolab.sources.calendar import Calendar, in_calendar, period_of
 from promolab.streaming.order_state import (
     STATE_COLUMNS,
     bucket_of,
+    created_paths,
+    mark_created,
     path_exists,
     read_state,
+    remove_created,
     stream_log,
     tag_batch,
 )
@@ -130,7 +133,14 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: s
     """Apply one micro-batch of raw log rows to the monitor's tables."""
     out = out_dir.rstrip("/")
     staging = f"{out}/_staging/batch={batch_id}"
+    # A batch starts only after the stream recorded the previous one, so
+    # staging of earlier batches that this run wrote is no longer needed.
+    for path in created_paths():
+        prefix = f"{out}/_staging/batch="
+        if path.startswith(prefix) and int(path[len(prefix):]) < batch_id:
+            remove_created(spark, path)
     if not path_exists(spark, f"{staging}/_complete/_SUCCESS"):
+        mark_created(staging)
         _stage(spark, batch, out, staging, roster, calendar)
     _commit(spark, out, staging)
 

@@ -28,6 +28,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+_CREATED: set[str] = set()
+
+
+def mark_created(path: str) -> None:
+    """Record a folder this process wrote, so it may later remove it."""
+    _CREATED.add(path.rstrip("/"))
+
+
+def remove_created(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` only if this process created it in this run."""
+    key = path.rstrip("/")
+    if key not in _CREATED:
+        return
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(key)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    _CREATED.discard(key)
+
+
+def created_paths() -> set[str]:
+    return set(_CREATED)
+
+
 def bucket_of(order_id: F.Column, buckets: int = STATE_BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
@@ -58,9 +81,11 @@ def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id
         merged = (candidates.withColumn("_rank", F.row_number().over(latest))
                   .where(F.col("_rank") == 1).drop("_rank"))
         staging = f"{state_path}_staging/batch={batch_id}"
+        mark_created(staging)
         merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
+        remove_created(spark, staging)
         return touched
     finally:
         incoming.unpersist()
