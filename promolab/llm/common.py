@@ -49,6 +49,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def running_hash(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and scales that give the hash of any stretch of a byte array.
+
+    ``(sums[b] - sums[a]) * scales[a]`` depends on the bytes from a to b alone.
+    """
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[raw] * _powers(_BASE, len(raw)))])
+    return sums, _powers(pow(_BASE, -1, 1 << 64), len(raw) + 1)
+
+
 def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for every word of the texts, and the text it belongs to.
 
@@ -58,9 +67,8 @@ def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     space = _SPACE[raw]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    codes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[raw] * _powers(_BASE, len(raw)))])
-    inverse = _powers(pow(_BASE, -1, 1 << 64), len(raw))
-    hashes = mix64((codes[ends] - codes[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    sums, scales = running_hash(raw)
+    hashes = mix64((sums[ends] - sums[starts]) * scales[starts] + (ends - starts).astype(np.uint64))
     firsts = np.cumsum([1] + [len(t) + 1 for t in texts])
     return hashes, np.searchsorted(firsts, starts, "right") - 1
 

@@ -25,6 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType
 
 from promolab.functions import ship_with_tasks
 from promolab.llm.common import ASCII_LOWER, hashed_words, mix64, slices, table
@@ -140,7 +141,7 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", sketch(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
     if not len(a):
         return pd.Series([], dtype=float)
@@ -148,7 +149,7 @@ def _similarity(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series
     return pd.Series(likely_similarity(x, y, size_a.to_numpy(float), size_b.to_numpy(float)))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     def similar(x: bytes, y: bytes) -> bool:
         x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)

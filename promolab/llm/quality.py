@@ -73,16 +73,16 @@ def text_statistics(raw: bytes) -> tuple[int, ...]:
             len(raw) - len(raw.translate(None, b"!?")))
 
 
-@F.pandas_udf(STATS_TYPE)
-def _statistics(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def with_statistics(docs: DataFrame, into: str = "rules") -> DataFrame:
+    """Add a struct of rule statistics of ``text`` (a null text counts as empty)."""
     names = [x.split()[0] for x in STATS_TYPE.split(", ")]
-    for batch in texts:
-        yield pd.DataFrame([text_statistics(bytes(x) if x is not None else b"") for x in batch], columns=names)
 
+    @F.pandas_udf(STATS_TYPE)
+    def statistics(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            yield pd.DataFrame([text_statistics(bytes(x) if x is not None else b"") for x in batch], columns=names)
 
-def with_statistics(docs: DataFrame, into: str = "rules") -> DataFrame:
-    """Add a struct of rule statistics of ``text`` (a null text counts as empty)."""
-    return docs.withColumn(into, _statistics(F.col("text").cast("binary")))
+    return docs.withColumn(into, statistics(F.col("text").cast("binary")))
 
 
 def features(stats: pd.DataFrame) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolab.functions import ship_with_tasks
-from promolab.llm.common import mix64, slices, table
+from promolab.llm.common import mix64, running_hash, slices, table
 from promolab.session import new_work_dir
 
 ship_with_tasks(__name__)
@@ -36,20 +36,27 @@ SLICE_BYTES = 1_000_000
 SHARD_BYTES = 2_000_000
 MERGE_BYTES = 24_000_000
 
+#: Step by which the reach of a common string to the left of its anchor is cut.
+GRID = 10
+#: Never part of UTF-8 text.
+END = b"\xff"
+
 _PLACE = np.uint64((1 << 24) - 1)
 _BASE = 0x2545F4914F6CDD1D
 
 
 def anchor_rows(texts: list[bytes]) -> pd.DataFrame:
-    """``text, key, body, start, strings``: the excerpts of each text.
+    """``text, key, body, start, strings, place``: the excerpts of each text.
 
     ``strings`` 100-byte strings start at ``start`` and after it; ``key`` is the
-    hash of their anchor and ``body`` that of the whole excerpt.
+    hash of their anchor, ``place`` where it begins in the excerpt, and ``body``
+    the hash of the whole excerpt.
     """
     raw = np.frombuffer(b"".join(texts) + b"\0" * 8, np.uint8)
     n = len(raw) - 8
     if n < LENGTH:
-        return pd.DataFrame({"text": [], "key": [], "body": [], "start": [], "strings": []}, dtype="int64")
+        return pd.DataFrame({"text": [], "key": [], "body": [], "start": [], "strings": [], "place": []},
+                            dtype="int64")
     eight = np.ndarray((n,), "<u8", raw, strides=(1,))
     m = n - ANCHOR + 1
     key = eight[:m] * np.uint64(0x9E3779B97F4A7C15)
@@ -73,58 +80,95 @@ def anchor_rows(texts: list[bytes]) -> pd.DataFrame:
     first = np.flatnonzero(new & whole)
     stop = np.minimum(np.append(np.flatnonzero(new), len(anchor))[np.cumsum(new)[first]],
                       ends[text[first]] - LENGTH + 1)
-    powers = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n, _BASE, np.uint64)]))
-    # The same powers backwards, so that a difference of running sums can be put on a common scale.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((raw[:n].astype(np.uint64) + np.uint64(1)) * powers[:n])])
+    sums, scales = running_hash(raw[:n])
     last = stop + LENGTH - 1
-    body = mix64((sums[last] - sums[first]) * powers[n - first] + (last - first).astype(np.uint64))
+    body = mix64((sums[last] - sums[first]) * scales[first] + (last - first).astype(np.uint64))
     return pd.DataFrame({"text": text[first], "key": key[anchor[first]].view(np.int64), "body": body.view(np.int64),
-                         "start": first - (ends - [len(t) for t in texts])[text[first]], "strings": stop - first})
+                         "start": first - (ends - [len(t) for t in texts])[text[first]], "strings": stop - first,
+                         "place": anchor[first] - first})
 
 
-def shard_transform(excerpts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffix order to at least 100 characters, preceding characters in that
-    order, and the slot of the suffix that each of them starts."""
-    raw = np.frombuffer(b"\0".join(excerpts) + b"\0", np.uint8).astype(np.int64)
-    n = len(raw)
-    # An end mark sorts below all bytes, and what follows it is the next excerpt.
-    ends = np.cumsum([len(e) + 1 for e in excerpts]) - 1
-    raw += 1
-    raw[ends] = 0
-    rank, depth = raw, 1
+def may_repeat(excerpts: list[bytes], key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Excerpts that have 91 bytes around the anchor in common with another.
+
+    A common 100-byte string reaches from the anchor some way to the left and the
+    rest to the right. Cutting that way into steps of ten bytes leaves seven
+    pieces of 91 bytes, one of which any common string must contain.
+    """
+    sums, scales = running_hash(np.frombuffer(b"".join(excerpts), np.uint8))
+    lengths = np.array([len(x) for x in excerpts])
+    begins = np.cumsum(lengths) - lengths
+    maybe = np.zeros(len(excerpts), bool)
+    for left in range(0, LENGTH - ANCHOR + 1, GRID):
+        low, high = place - left, place - left + LENGTH - GRID + 1
+        rows = np.flatnonzero((low >= 0) & (high <= lengths))
+        a = begins[rows] + low[rows]
+        piece = mix64((sums[a + LENGTH - GRID + 1] - sums[a]) * scales[a]) ^ key[rows].view(np.uint64)
+        order = np.argsort(piece)
+        same = piece[order[1:]] == piece[order[:-1]]
+        maybe[rows[order[1:][same]]] = True
+        maybe[rows[order[:-1][same]]] = True
+    return maybe
+
+
+def suffix_ranks(raw: np.ndarray) -> np.ndarray:
+    """Rank of every suffix by its first 100 characters; equal ones share a rank."""
+    def ranked(keys: np.ndarray) -> np.ndarray:
+        order = np.argsort(keys)
+        new = np.zeros(len(keys), np.int64)
+        new[1:] = keys[order[1:]] != keys[order[:-1]]
+        rank = np.empty(len(keys), np.int64)
+        rank[order] = np.cumsum(new)
+        return rank
+
+    # Seven characters fit into one number; then known ranks are put side by side.
+    keys, depth = np.zeros(len(raw), np.int64), 7
+    for i in range(depth):
+        keys = keys * 257 + np.roll(raw, -i)
+    rank = ranked(keys)
     while depth < LENGTH:
-        follow = np.concatenate([rank[depth:], rank[:depth]])
-        pair = rank * (int(rank.max()) + 1) + follow
-        order = np.argsort(pair, kind="stable")
-        changed = np.ones(n, bool)
-        changed[1:] = pair[order[1:]] != pair[order[:-1]]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(changed) - 1
-        depth *= 2
-    before = raw[order - 1].astype(np.int16)
-    slot = np.empty(n, np.int64)
-    slot[np.argsort(before, kind="stable")] = np.arange(n)
-    return order, before, slot
-
-
-def repeated_blocks(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        step = min(depth, LENGTH - depth)
+        rank = ranked(rank * len(raw) + np.roll(rank, -step))
+        depth += step
+    return rank
+
+
+def shard_transform(excerpts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The Burrows-Wheeler transform of a shard: text positions in suffix order,
+    the character before each, and the rank of each suffix."""
+    raw = np.frombuffer(END.join([*excerpts, b""]), np.uint8)
+    rank = suffix_ranks(raw.astype(np.int64))
+    order = np.argsort(rank, kind="stable")
+    return order, raw[order - 1], rank
+
+
+def merged_blocks(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Merge shards: positions (over all shards in turn) of suffixes that share
     their first 100 characters with another, and the block each belongs to.
 
     The interleave starts with all suffixes in one block. One step puts every
     suffix behind the character before it, which refines the order by one
-    character. Blocks of a single suffix stay single and are let go.
+    character. Blocks of a single suffix stay single and are let go. One shard
+    alone has its blocks in its own ranks.
     """
-    sizes = [len(order) for order, _, _ in shards]
-    base = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    position = np.concatenate([order + b for (order, _, _), b in zip(shards, base, strict=True)])
+    if len(shards) == 1:
+        order, _, rank = shards[0]
+        block = rank[order]
+        new = np.ones(len(order) + 1, bool)
+        new[1:-1] = block[1:] != block[:-1]
+        shared = ~(new[:-1] & new[1:])
+        return order[shared], block[shared]
+    base = np.cumsum([0] + [len(order) for order, _, _ in shards])
+    position = np.concatenate([order + b for (order, _, _), b in zip(shards, base[:-1], strict=True)])
     before = np.concatenate([x for _, x, _ in shards])
-    slot_of = np.concatenate([slot + b for (_, _, slot), b in zip(shards, base, strict=True)])
+    slot_of = np.empty(len(position), np.int64)
+    for low, high in zip(base[:-1], base[1:], strict=True):
+        slot_of[low + np.argsort(before[low:high], kind="stable")] = np.arange(low, high)
     slot, block = np.arange(len(position)), np.zeros(len(position), np.int64)
     for _ in range(LENGTH):
-        symbol = before[slot]
-        order = np.argsort(symbol, kind="stable")
-        symbol, block, slot = symbol[order], block[order], slot_of[slot[order]]
+        order = np.argsort(before[slot], kind="stable")
+        slot, block = slot[order], block[order]
+        symbol, slot = before[slot], slot_of[slot]
         new = np.ones(len(slot) + 1, bool)
         new[1:-1] = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
         shared = ~(new[:-1] & new[1:])
@@ -137,32 +181,45 @@ def repeated_blocks(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) ->
 def later_strings(rows: pd.DataFrame, shard_bytes: int = SHARD_BYTES) -> pd.DataFrame:
     """``doc_id, start, stop`` of the strings in ``rows`` that also start earlier.
 
-    ``rows`` holds ``doc_id, start, strings, excerpt``.
+    ``rows`` holds ``key, doc_id, start, strings, place, excerpt``, sorted by key.
+    Shards end where the key changes. Only excerpts of one key that fill several
+    shards need a merge.
     """
-    excerpts = [bytes(x) for x in rows["excerpt"]]
+    rows = rows[may_repeat(list(rows["excerpt"]), rows["key"].to_numpy(), rows["place"].to_numpy())]
+    if not len(rows):
+        return pd.DataFrame({"doc_id": [], "start": [], "stop": []}, dtype="int64")
+    key, excerpts = rows["key"].to_numpy(), list(rows["excerpt"])
     lengths = np.array([len(x) + 1 for x in excerpts])
-    shards = []
-    for part in np.split(np.arange(len(excerpts)), np.flatnonzero(np.diff(np.cumsum(lengths) // shard_bytes)) + 1):
-        shards.append(shard_transform([excerpts[i] for i in part]))
-    position, block = repeated_blocks(shards)
-    begins = np.cumsum(lengths) - lengths
-    row = np.searchsorted(begins, position, "right") - 1
-    offset = position - begins[row]
-    inside = offset < rows["strings"].to_numpy()[row]
-    row, offset, block = row[inside], offset[inside], block[inside]
-    doc, start = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row] + offset
-    order = np.lexsort((start, doc, block))
-    doc, start, block = doc[order], start[order], block[order]
-    later = np.zeros(len(block), bool)
-    later[1:] = block[1:] == block[:-1]
-    doc, start = doc[later], start[later]
+    size = np.cumsum(lengths)
+    found = []
+    first = 0
+    while first < len(rows):
+        # As many whole keys as fit, one at least.
+        full = np.searchsorted(size, size[first] - lengths[first] + shard_bytes, "right")
+        stop = full if full == len(rows) else np.searchsorted(key, key[full], "left")
+        if stop <= first:
+            stop = np.searchsorted(key, key[first], "right")
+        parts = np.split(np.arange(first, stop),
+                         np.flatnonzero(np.diff((size[first:stop] - size[first]) // shard_bytes)) + 1)
+        position, block = merged_blocks([shard_transform(excerpts[p[0]:p[-1] + 1]) for p in parts])
+        begins = size[first:stop] - lengths[first:stop] - size[first] + lengths[first]
+        row = np.searchsorted(begins, position, "right") - 1
+        offset = position - begins[row]
+        inside = offset < rows["strings"].to_numpy()[first:stop][row]
+        row, offset, block = row[inside], offset[inside], block[inside]
+        doc = rows["doc_id"].to_numpy()[first:stop][row]
+        start = rows["start"].to_numpy()[first:stop][row] + offset
+        order = np.lexsort((start, doc, block))
+        doc, start, block = doc[order], start[order], block[order]
+        later = np.flatnonzero(block[1:] == block[:-1]) + 1
+        found.append((doc[later], start[later]))
+        first = stop
+    doc, start = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(doc)) - 1 if len(first) else first
-    return pd.DataFrame({"doc_id": doc[first], "start": start[first], "stop": start[last] + LENGTH})
+    new = np.ones(len(doc) + 1, bool)
+    new[1:-1] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + LENGTH)
+    return pd.DataFrame({"doc_id": doc[new[:-1]], "start": start[new[:-1]], "stop": start[new[1:]] + LENGTH})
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -184,10 +241,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield rows.drop(columns="text")
 
     found = _stored(docs.where("octet_length(text) >= 100").select("doc_id", F.col("text").cast("binary").alias("text"))
-                    .mapInPandas(anchors, "doc_id bigint, key bigint, body bigint, start int, strings int"), "anchors")
+                    .mapInPandas(anchors, "doc_id bigint, key bigint, body bigint, start int, strings int, place int"),
+                    "anchors")
     shared = found.groupBy("key").count().where("count > 1").select("key")
     rows = _stored(found.join(shared, "key"), "shared-anchors")
-    firsts = _stored(rows.groupBy("key", "body").agg(F.min(F.struct("doc_id", "start", "strings")).alias("first"),
+    firsts = _stored(rows.groupBy("key", "body").agg(F.min(F.struct("doc_id", "start", "strings", "place")).alias("first"),
                                                      F.count(F.lit(1)).alias("n")), "excerpts")
     repeats = firsts.where("n > 1").select("key", "body", "first")
     again = (rows.join(repeats, ["key", "body"])
@@ -202,7 +260,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pd.Series([[bytes(t[p["start"]:p["start"] + p["strings"] + LENGTH - 1]) for p in ps]
                           for t, ps in zip(text, places, strict=True)], dtype=object)
 
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "key")).alias("places"))
+    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "place", "key")).alias("places"))
     excerpts = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id")
                 .select("doc_id", F.explode(F.arrays_zip("places", cut("text", "places").alias("excerpt"))).alias("x"))
                 .select("doc_id", "x.places.*", "x.excerpt"))
@@ -225,7 +283,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield later_strings(pd.concat(held))
 
     within = (excerpts.repartition("key").sortWithinPartitions("key")
-              .select("key", "doc_id", "start", "strings", "excerpt")
+              .select("key", "doc_id", "start", "strings", "place", "excerpt")
               .mapInPandas(merge, "doc_id bigint, start int, stop int"))
     return again.union(within)
 
