@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolab.functions import ship_with_tasks
+from promolab.session import new_work_dir
 
 ship_with_tasks(__name__)
 
 #: A word is a run of characters other than space, tab, LF, VT, FF and CR.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -25,6 +28,28 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once to the shared folder and read it from there.
+
+    Cuts the lineage, so a lost executor costs no recomputation. Shuffle files
+    that only served the write are removed at its end.
+    """
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, purpose)
+    before = spark.conf.get(_CLEAN_UP, "false")
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def small(stored_table: DataFrame, rows: int = 2_000_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has at most ``rows``;
+    larger ones are joined by a shuffle."""
+    return F.broadcast(stored_table) if stored_table.count() <= rows else stored_table
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text, 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

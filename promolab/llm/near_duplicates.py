@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from promolab.functions import ship_with_tasks
-from promolab.llm.common import ASCII_LOWER, hashed_words, mix64, slices, table
+from promolab.llm.common import ASCII_LOWER, hashed_words, mix64, slices, small, stored, table
 from promolab.llm.graph import components
-from promolab.session import materialize
 
 ship_with_tasks(__name__)
 
@@ -194,18 +193,19 @@ def open_links(pairs: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFram
         own = labels.select(F.col("node").alias("_n"), F.col("component").alias("_c"))
         return df.join(own, F.col(node) == F.col("_n"), "left").withColumn(name, F.coalesce("_c", node)).drop("_n", "_c")
 
+    labels = small(labels)
     apart = label(label(pairs, "a", "_la"), "b", "_lb").where("_la <> _lb")
     # Whole parts meet, so that a link between any two of their members is found.
     clusters = components(apart.select(F.col("_la").alias("a"), F.col("_lb").alias("b")))
     sized = sets.select("node", "set")
-    members = materialize(label(sized, "node", "label").join(
-        clusters.select(F.col("node").alias("label"), F.col("component").alias("cluster")), "label"))
+    members = stored(label(sized, "node", "label").join(
+        small(clusters).select(F.col("node").alias("label"), F.col("component").alias("cluster")), "label"), "members")
     parts = members.groupBy("cluster", "label").count()
     largest = parts.groupBy("cluster").agg(F.max(F.struct("count", "label")).alias("_top"), F.sum("count").alias("_all"))
     largest = largest.select("cluster", F.col("_top.label").alias("_largest"),
                              F.ceil((F.col("_all") - F.col("_top.count")) / BLOCK[0]).cast("int").alias("_rows"),
                              F.ceil(F.col("_all") / BLOCK[1]).cast("int").alias("_columns"))
-    placed = members.join(largest, "cluster")
+    placed = members.join(small(stored(largest, "clusters")), "cluster")
     place = F.xxhash64("node")
     everyone = placed.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1))).select(
         "cluster", "row", F.pmod(place, F.col("_columns")).cast("int").alias("column"), "node", "label", "set",
@@ -226,18 +226,20 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
     blank texts have an empty set and are linked with nothing. Rows that repeat
     an id get the same result. Rows without an id are kept, with a null component.
     """
-    sketched = materialize(sketch_documents(docs, words))
-    distinct = materialize(
+    sketched = stored(sketch_documents(docs, words), "sketches")
+    distinct = stored(
         sketched.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
         .agg(F.min(F.struct("doc_id", "n_shingles", "registers", "bands")).alias("s"))
-        .select("set_key", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.registers", "s.bands"))
+        .select("set_key", F.col("s.doc_id").alias("node"), "s.n_shingles", "s.registers", "s.bands"),
+        "distinct-sets")
 
     buckets = distinct.select("node", F.explode("bands").alias("bucket"))
     leads = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("_max")).where("b < _max")
-    pairs = materialize(buckets.join(leads.drop("_max"), "bucket").where("node <> b")
-                        .select(F.col("node").alias("a"), "b").distinct())
+    pairs = stored(buckets.join(leads.drop("_max"), "bucket").where("node <> b")
+                   .select(F.col("node").alias("a"), "b").distinct(), "pairs")
 
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    nodes = small(stored(nodes, "candidates"))
 
     @F.pandas_udf("binary")
     def full_set(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -246,16 +248,17 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
                             dtype=object)
 
     texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes, "node")
-    sets = materialize(texts.select("node", full_set(F.col("text").cast("binary")).alias("set")).dropDuplicates(["node"]))
+    sets = stored(texts.select("node", full_set(F.col("text").cast("binary")).alias("set")).dropDuplicates(["node"]),
+                  "sets")
 
     own = distinct.select(F.col("node").alias("a"), F.col("registers").alias("_ra"), F.col("n_shingles").alias("_na"))
     other = distinct.select(F.col("node").alias("b"), F.col("registers").alias("_rb"), F.col("n_shingles").alias("_nb"))
-    best = (pairs.join(own, "a").join(other, "b").withColumn("likely", _similarity("_ra", "_rb", "_na", "_nb"))
+    best = (small(pairs).join(own, "a").join(other, "b").withColumn("likely", _similarity("_ra", "_rb", "_na", "_nb"))
             .groupBy("a").agg(F.max_by("b", F.struct("likely", -F.col("b"))).alias("b")))
-    links = materialize(best.join(sets.select(F.col("node").alias("a"), F.col("set").alias("_sa")), "a")
-                        .join(sets.select(F.col("node").alias("b"), F.col("set").alias("_sb")), "b")
-                        .where(_linked("_sa", "_sb")).select("a", "b"))
-    rest = materialize(open_links(pairs, sets, components(links)))
+    links = stored(small(stored(best, "best")).join(sets.select(F.col("node").alias("a"), F.col("set").alias("_sa")), "a")
+                   .join(sets.select(F.col("node").alias("b"), F.col("set").alias("_sb")), "b")
+                   .where(_linked("_sa", "_sb")).select("a", "b"), "confirmed")
+    rest = stored(open_links(pairs, sets, components(links)), "confirmed")
     joined = components(links.union(rest))
 
     classes = distinct.join(joined, "node", "left").select(
