@@ -24,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolab.functions import ship_with_tasks
-from promolab.llm.common import mix64, running_hash, slices, table
-from promolab.session import new_work_dir
+from promolab.llm.common import mix64, running_hash, slices, stored, table
 
 ship_with_tasks(__name__)
 
@@ -222,13 +221,6 @@ def later_strings(rows: pd.DataFrame, shard_bytes: int = SHARD_BYTES) -> pd.Data
     return pd.DataFrame({"doc_id": doc[new[:-1]], "start": start[new[:-1]], "stop": start[new[1:]] + LENGTH})
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a large table once to the shared folder and read it from there."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop`` (bytes) covering all repeated strings of ``doc_id, text``."""
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,12 +232,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 done += len(part)
                 yield rows.drop(columns="text")
 
-    found = _stored(docs.where("octet_length(text) >= 100").select("doc_id", F.col("text").cast("binary").alias("text"))
-                    .mapInPandas(anchors, "doc_id bigint, key bigint, body bigint, start int, strings int, place int"),
-                    "anchors")
+    found = stored(docs.where("octet_length(text) >= 100").select("doc_id", F.col("text").cast("binary").alias("text"))
+                    .mapInPandas(anchors, "doc_id bigint, key bigint, body bigint, start int, strings int, place int"), "anchors")
     shared = found.groupBy("key").count().where("count > 1").select("key")
-    rows = _stored(found.join(shared, "key"), "shared-anchors")
-    firsts = _stored(rows.groupBy("key", "body").agg(F.min(F.struct("doc_id", "start", "strings", "place")).alias("first"),
+    rows = stored(found.join(shared, "key"), "shared-anchors")
+    firsts = stored(rows.groupBy("key", "body").agg(F.min(F.struct("doc_id", "start", "strings", "place")).alias("first"),
                                                      F.count(F.lit(1)).alias("n")), "excerpts")
     repeats = firsts.where("n > 1").select("key", "body", "first")
     again = (rows.join(repeats, ["key", "body"])
@@ -285,7 +276,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     within = (excerpts.repartition("key").sortWithinPartitions("key")
               .select("key", "doc_id", "start", "strings", "place", "excerpt")
               .mapInPandas(merge, "doc_id bigint, start int, stop int"))
-    return again.union(within)
+    return stored(again, "spans").union(stored(within, "spans"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
