@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from promolab.functions import text
 
-from promolab.functions.numeric import count_where, growth, pp, ratio, sum_where, zero_money
+from promolab.functions.numeric import MONEY_SUM, count_where, growth, pp, ratio, sum_where, zero_money
 from promolab.session import materialize
 from promolab.sources.calendar import Period, in_period
 from promolab.sources.roster import ARMS
@@ -48,7 +48,7 @@ def order_volume_growth(summary: DataFrame, by: Sequence[str] = ("arm",)) -> Dat
 
 def gmv_growth(summary: DataFrame, by: Sequence[str] = ("arm",)) -> DataFrame:
     return (summary.groupBy(*by)
-            .agg(F.sum("gmv_pre").alias("gmv_pre"), F.sum("gmv_post").alias("gmv_post"))
+            .agg(F.sum("gmv_pre").cast(MONEY_SUM).alias("gmv_pre"), F.sum("gmv_post").cast(MONEY_SUM).alias("gmv_post"))
             .withColumn("growth", growth(F.col("gmv_pre"), F.col("gmv_post"))))
 
 

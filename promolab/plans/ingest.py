@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from promolab.operators import panel
 from promolab.plans.context import PANEL_SQL, open_study
 from promolab.session import new_work_dir
+from promolab.sources.calendar import Calendar
 from promolab.sources import coupons, order_log, roster
 from promolab.sources.schemas import PURCHASES
 
@@ -42,9 +43,13 @@ def _clean_in_order(df: DataFrame) -> DataFrame:
     return df.select(*ordered)
 
 
-def write_clean_orders(spark: SparkSession, purchases: DataFrame, output_dir: str) -> DataFrame:
-    """Write clean orders by period and the quarantine with reasons; return the clean table."""
-    tagged = order_log.clean_and_quarantine(purchases).persist(StorageLevel.MEMORY_AND_DISK)
+def write_clean_orders(spark: SparkSession, purchases: DataFrame, calendar: Calendar,
+                       output_dir: str) -> DataFrame:
+    """Write clean orders by period and the quarantine with reasons; return the clean table.
+
+    Orders placed outside the study calendar go to the quarantine.
+    """
+    tagged = order_log.clean_and_quarantine(purchases, (calendar.start, calendar.end)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (tagged.where(F.col("reason").isNull()).drop("reason")
          .write.mode("overwrite").partitionBy("period").parquet(f"{output_dir}/clean_orders"))
@@ -59,7 +64,7 @@ def ingest_order_log(spark: SparkSession, data_dir: str, output_dir: str | None
     """Keep each order's current version, normalise and validate it, quarantine
     rejected orders and write the clean order table partitioned by month."""
     study = open_study(spark, data_dir)
-    return write_clean_orders(spark, study.tables.purchases, _output(spark, output_dir, "ingest_order_log"))
+    return write_clean_orders(spark, study.tables.purchases, study.calendar, _output(spark, output_dir, "ingest_order_log"))
 
 
 def write_roster(spark: SparkSession, assignments: DataFrame, shoppers: DataFrame,

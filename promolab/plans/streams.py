@@ -8,20 +8,24 @@ from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, open_study
 from promolab.plans.ingest import INGEST_ORDER_LOG_SQL
 from promolab.session import materialize, new_work_dir
 from promolab.sources import roster as roster_rules
+from promolab.sources.tables import table_path
 from promolab.streaming import monitor, order_ingest
 
-STREAM_TIMEOUT_SECONDS = 3600
+
+def log_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and file pattern of the order log, which is one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "purchases"))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (path.toString(), "*.parquet") if status.isDirectory() else (data_dir, path.getName())
 
 
 def streaming_order_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the order log into the clean order table and return the table
     once every available file is processed."""
     out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "streaming_order_ingest")
-    query = order_ingest.start_order_ingest(spark, data_dir, f"{out}/table", f"{out}/checkpoint",
-                                            file_pattern="purchases.parquet")
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if query.exception():
-        raise query.exception()
+    folder, pattern = log_files(spark, data_dir)
+    query = order_ingest.start_order_ingest(spark, folder, f"{out}/table", f"{out}/checkpoint", file_pattern=pattern)
+    query.awaitTermination()
     return order_ingest.clean_table(spark, f"{out}/table")
 
 
@@ -30,11 +34,10 @@ def streaming_campaign_monitor(spark: SparkSession, data_dir: str, out_dir: str
     study = open_study(spark, data_dir)
     out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "streaming_campaign_monitor")
     roster = materialize(roster_rules.assigned_customers(study.tables.assignments))
-    query = monitor.start_campaign_monitor(spark, data_dir, roster, study.calendar, f"{out}/monitor",
-                                           f"{out}/checkpoint", file_pattern="purchases.parquet")
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if query.exception():
-        raise query.exception()
+    folder, pattern = log_files(spark, data_dir)
+    query = monitor.start_campaign_monitor(spark, folder, roster, study.calendar, f"{out}/monitor",
+                                           f"{out}/checkpoint", file_pattern=pattern)
+    query.awaitTermination()
     return monitor.published_totals(spark, f"{out}/monitor")
 
 

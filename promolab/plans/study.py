@@ -57,7 +57,7 @@ def run_campaign_study(spark: SparkSession, data_dir: str, out_dir: str | None =
         calendar[name]
     lifecycle.lifecycle_windows(calendar, previous, pre)
     purchases = read_table(spark, data_dir, "purchases")
-    clean = write_clean_orders(spark, purchases, f"{out}/clean_orders_run")
+    clean = write_clean_orders(spark, purchases, calendar, f"{out}/clean_orders_run")
     roster_table = write_roster(spark, read_table(spark, data_dir, "assignments"),
                                 read_table(spark, data_dir, "shoppers"), f"{out}/roster_run")
     arms = roster_table.select("customer_id", "arm")

@@ -57,3 +57,9 @@ BY_NAME = {
     "shoppers": SHOPPERS,
     "study_periods": STUDY_PERIODS,
 }
+
+#: Columns a source must have; the others may be absent and are then null.
+REQUIRED = {
+    "purchases": ("order_id", "customer_id", "order_ts", "amount", "status", "ingested_at"),
+    "assignments": ("customer_id", "arm"),
+}

@@ -50,6 +50,10 @@ def load_table(spark: SparkSession, source: str, name: str, columns: dict[str, s
     raw = (spark.table(source) if fmt == "table"
            else spark.read.format(fmt).options(**reader_options).load(source))
     present = set(raw.columns)
+    absent = sorted({c for c in mapping.values() if c not in present}
+                    | {c for c in schemas.REQUIRED.get(name, ()) if mapping.get(c, c) not in present})
+    if absent:
+        raise ValueError(f"{source} lacks columns {absent} of table {name}")
     selected = []
     for field in schemas.BY_NAME[name].fields:
         src = mapping.get(field.name, field.name)
