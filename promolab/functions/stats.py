@@ -98,6 +98,26 @@ def student_t_two_sided_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     return _map_rows(student_t_two_sided, t, dof)
 
 
+def hypergeometric_draws(marked: int, unmarked: int, taken: int, draws: int, rng: np.random.Generator) -> np.ndarray:
+    """How many marked items are among ``taken`` of all, drawn ``draws`` times.
+
+    Draws come from the probabilities within twelve standard deviations (and
+    thirty counts) of the mean; what lies outside is below 1e-30. Memory grows
+    with the square root of the counts, so populations of any size work.
+    """
+    total = marked + unmarked
+    mean = taken * marked / total
+    spread = math.sqrt(mean * (unmarked / total) * ((total - taken) / max(total - 1, 1)))
+    reach = 12.0 * spread + 30.0
+    low = max(0, taken - unmarked, math.floor(mean - reach))
+    high = min(marked, taken, math.ceil(mean + reach))
+    k = np.arange(low, high, dtype="float64")
+    steps = (np.log(marked - k) + np.log(taken - k) - np.log(k + 1.0) - np.log(unmarked - taken + k + 1.0))
+    log_weight = np.concatenate([[0.0], np.cumsum(steps)])
+    share = np.cumsum(np.exp(log_weight - log_weight.max()))
+    return low + np.searchsorted(share, rng.random(draws) * share[-1], side="right")
+
+
 def permutation_p_value(n_test: int, n_control: int, increased: int, observed_abs_gap: float,
                         draws: int, seed: int) -> float:
     """Share of random arm relabellings whose |gap| is at least the observed one.
@@ -107,7 +127,7 @@ def permutation_p_value(n_test: int, n_control: int, increased: int, observed_ab
     same as drawing the relabelling, for this statistic.
     """
     rng = np.random.default_rng(seed)
-    in_test = rng.hypergeometric(increased, n_test + n_control - increased, n_test, size=draws)
+    in_test = hypergeometric_draws(increased, n_test + n_control - increased, n_test, draws, rng)
     gaps = in_test / n_test - (increased - in_test) / n_control
     return float(np.mean(np.abs(gaps) >= observed_abs_gap - 1e-12))
 

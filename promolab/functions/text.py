@@ -73,14 +73,18 @@ def accent_free_udf(values: pd.Series) -> pd.Series:
     return values.map(accent_free_text, na_action="ignore")
 
 
-def normalize_distinct(df: DataFrame, column: str, udf, output: str) -> DataFrame:
+def normalize_distinct(df: DataFrame, column: str, udf, output: str, spellings: DataFrame | None = None) -> DataFrame:
     """Add ``output`` = ``udf(column)``, evaluating the UDF once per distinct value.
 
+    ``spellings`` is a cheaper frame that holds every value of the column;
+    without it, ``df`` is computed twice.
+
     The distinct values are aggregated with a map-side combine, mapped in
     Python, and joined back on the raw value; adaptive execution broadcasts
     the lookup when it is small and shuffles it otherwise.
     """
-    lookup = (df.select(F.col(column).alias("_raw")).where(F.col("_raw").isNotNull())
+    source = df if spellings is None else spellings
+    lookup = (source.select(F.col(column).alias("_raw")).where(F.col("_raw").isNotNull())
               .distinct()
               .withColumn("_mapped", udf(F.col("_raw"))))
     joined = df.join(lookup, df[column].eqNullSafe(lookup["_raw"]), "left")

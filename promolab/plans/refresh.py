@@ -1,19 +1,16 @@
 """Incremental refresh of a stored customer panel with late-arriving log rows.
 
-A stored panel remembers, in ``_watermark``, the ingested_at bound below
-which every log row has been applied. A refresh takes the rows at or
-above it, finds the orders they touch, and computes per (customer, month)
-the change between those orders' current versions before and after the
-new rows: refunds, cancellations and corrected amounts change the month's
-n_orders and gmv, late first arrivals add to it. Only the months with a
-change are rewritten.
-
-The refresh commits in two phases: the new content of the changed months
-is written to a staging folder named after the new watermark, then copied
-over the live months, then the watermark advances. A rerun after a stop at
-any point recomputes the same watermark, finds a complete staging folder
-(or rebuilds it from the unchanged live panel) and finishes the copy, so
-the panel ends up the same.
+The stored panel is a full build (``panel``) plus one folder of changes per
+refresh (``changes/since=<bound>``, in microseconds). ``_bounds`` lists, for the
+build and each refresh, the ingested_at bound below which every log row has
+been applied. A refresh takes the rows at or above the last bound, finds the
+orders they touch, and stores per (customer, month) by how much refunds,
+cancellations, corrected amounts and late first arrivals change n_orders and
+gmv: only changed panel rows are written.
+
+Adding the new bound completes a refresh. Changes count only once a later
+bound exists, and a rerun after a stop starts from the same bound and so
+replaces the folder that the stopped run left, whatever rows came since.
 """
 
 from __future__ import annotations
@@ -29,24 +26,48 @@ from promolab.operators import panel as panel_ops
 from promolab.plans.ingest import read_panel, write_panel
 from promolab.sources import order_log
 from promolab.sources.calendar import Calendar, ts_literal
-from promolab.streaming.order_state import mark_created, path_exists, remove_created
 
-WATERMARK_SCHEMA = T.StructType([T.StructField("applied_below", T.TimestampNTZType())])
+BOUNDS_SCHEMA = T.StructType([T.StructField("applied_below", T.TimestampNTZType())])
+CHANGES_SCHEMA = "customer_id bigint, period string, dn bigint, dgmv decimal(28,2), since bigint"
 
 
 def _paths(root: str) -> tuple[str, str, str]:
     root = root.rstrip("/")
-    return f"{root}/panel", f"{root}/_watermark", f"{root}/_staging"
+    return f"{root}/panel", f"{root}/_bounds", f"{root}/changes"
+
+
+def _micros(bound: dt.datetime) -> int:
+    return (bound - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+
+def applied_bounds(spark: SparkSession, root: str) -> list[dt.datetime]:
+    """The bounds reached by the build and each refresh since (one per run), in order."""
+    rows = spark.read.schema(BOUNDS_SCHEMA).parquet(_paths(root)[1]).distinct().collect()
+    return sorted(r.applied_below for r in rows)
 
 
 def read_watermark(spark: SparkSession, root: str) -> dt.datetime:
-    row = spark.read.schema(WATERMARK_SCHEMA).parquet(_paths(root)[1]).collect()[0]
-    return row.applied_below
+    """The ingested_at bound below which every log row is in the panel."""
+    return applied_bounds(spark, root)[-1]
+
+
+def write_watermark(spark: SparkSession, root: str, applied_below: dt.datetime, mode: str = "append") -> None:
+    spark.createDataFrame([(applied_below,)], BOUNDS_SCHEMA).coalesce(1).write.mode(mode).parquet(_paths(root)[1])
 
 
-def write_watermark(spark: SparkSession, root: str, applied_below: dt.datetime) -> None:
-    spark.createDataFrame([(applied_below,)], WATERMARK_SCHEMA).coalesce(1) \
-        .write.mode("overwrite").parquet(_paths(root)[1])
+def stored_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The panel as of the last completed refresh."""
+    panel_path, _, changes_path = _paths(root)
+    built = read_panel(spark, panel_path)
+    completed = [_micros(b) for b in applied_bounds(spark, root)[:-1]]
+    if not completed:
+        return built
+    changes = (spark.read.schema(CHANGES_SCHEMA).parquet(changes_path).where(F.col("since").isin(completed))
+               .groupBy("customer_id", "period").agg(F.sum("dn").alias("dn"), F.sum("dgmv").alias("dgmv")))
+    return (built.join(changes, ["customer_id", "period"], "left")
+            .withColumns({"n_orders": F.col("n_orders") + F.coalesce("dn", F.lit(0)),
+                          "gmv": (F.col("gmv") + F.coalesce("dgmv", F.lit(0))).cast(MONEY_SUM)})
+            .select(built.columns))
 
 
 def build_panel_snapshot(spark: SparkSession, root: str, log: DataFrame, roster: DataFrame,
@@ -55,7 +76,7 @@ def build_panel_snapshot(spark: SparkSession, root: str, log: DataFrame, roster:
     before = log.where(F.col("ingested_at") < ts_literal(applied_below))
     dense = panel_ops.customer_panel(order_log.counted_orders(before), roster, calendar)
     stored = write_panel(spark, dense, _paths(root)[0])
-    write_watermark(spark, root, applied_below)
+    write_watermark(spark, root, applied_below, mode="overwrite")
     return stored
 
 
@@ -87,32 +108,13 @@ def panel_changes(log: DataFrame, roster: DataFrame, calendar: Calendar,
 def refresh_panel(spark: SparkSession, root: str, log: DataFrame, roster: DataFrame,
                   calendar: Calendar) -> DataFrame:
     """Apply log rows at or above the stored watermark to the stored panel."""
-    panel_path, _, staging_root = _paths(root)
     applied_below = read_watermark(spark, root)
     high = (log.where(F.col("ingested_at") >= ts_literal(applied_below))
             .agg(F.max("ingested_at").alias("m")).collect()[0].m)
-    if high is None:
-        return read_panel(spark, panel_path)
-    new_bound = high + dt.timedelta(microseconds=1)
-    staging = f"{staging_root}/applied_below={new_bound.strftime('%Y%m%dT%H%M%S%f')}"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        mark_created(staging)
-        changes = panel_changes(log, roster, calendar, applied_below, new_bound).persist()
-        months = [r.period for r in changes.select("period").distinct().collect()]
-        stored = read_panel(spark, panel_path).where(F.col("period").isin(months))
-        updated = (stored.join(changes.select("customer_id", "period", "dn", "dgmv"),
-                               ["customer_id", "period"], "left")
-                   .select("customer_id", "arm", "period", "period_idx",
-                           (F.col("n_orders") + F.coalesce("dn", F.lit(0))).alias("n_orders"),
-                           (F.col("gmv") + F.coalesce("dgmv", F.lit(0))).cast(MONEY_SUM).alias("gmv")))
-        updated.select("customer_id", "arm", "period_idx", "n_orders", "gmv", "period") \
-            .write.mode("overwrite").partitionBy("period").parquet(staging)
-        changes.unpersist()
-    staged = spark.read.parquet(staging)
-    if staged.limit(1).count():
-        (staged.select("customer_id", "arm", "period_idx", "n_orders", "gmv", "period")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period").parquet(panel_path))
-    write_watermark(spark, root, new_bound)
-    remove_created(spark, staging)
-    return read_panel(spark, panel_path)
+    if high is not None:
+        new_bound = high + dt.timedelta(microseconds=1)
+        (panel_changes(log, roster, calendar, applied_below, new_bound)
+         .select("customer_id", "period", "dn", F.col("dgmv").cast(MONEY_SUM).alias("dgmv"))
+         .write.mode("overwrite").parquet(f"{_paths(root)[2]}/since={_micros(applied_below)}"))
+        write_watermark(spark, root, new_bound)
+    return stored_panel(spark, root)

@@ -24,7 +24,9 @@ def streaming_order_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     once every available file is processed."""
     out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "streaming_order_ingest")
     folder, pattern = log_files(spark, data_dir)
-    query = order_ingest.start_order_ingest(spark, folder, f"{out}/table", f"{out}/checkpoint", file_pattern=pattern)
+    calendar = open_study(spark, data_dir).calendar
+    query = order_ingest.start_order_ingest(spark, folder, f"{out}/table", f"{out}/checkpoint", file_pattern=pattern,
+                                            window=(calendar.start, calendar.end))
     query.awaitTermination()
     return order_ingest.clean_table(spark, f"{out}/table")
 

@@ -1,162 +1,89 @@
 """Live per-month, per-arm order and GMV totals while the order log streams in.
 
-Each micro-batch is applied incrementally, touching only what the batch
-changes:
-
-1. The batch's latest version per order is merged into the order state
-   (see ``order_state``); the stored versions of the touched orders are
-   the *old* versions, the merged ones the *new* versions.
-2. Both become counted contributions per (customer, month); their
-   difference updates a table of customer cells (orders and GMV per
-   assigned customer and month), bucketed by customer hash, of which only
-   the touched buckets are rewritten. A later version thus retracts the
-   earlier one, and late rows of any delay count.
-3. The month-by-arm totals change by the cells' changes: orders and GMV by
-   their sums, buyers by the cells that became or stopped being non-zero.
-
-All three tables are first written to a staging folder named after the
-batch id, with a completion marker last, and only then copied over the
-live tables. A replayed batch (after a crash or restart) finds either a
-complete staging folder, and repeats the idempotent copy, or untouched live
-tables, and computes the same staging again; so no batch counts twice.
+Each micro-batch adds rows to three tables (see ``order_state``):
+
+1. ``versions``: the batch's latest version of each of its orders.
+2. ``cells``: by how much orders and GMV of an assigned customer's month
+   change, because the touched orders' current versions change. A later
+   version thus retracts the earlier one, and late rows of any delay count.
+3. ``totals``: the changes per month and arm; a customer adds to the buyers
+   when the month's first order appears and leaves them with its last one.
+
+The published totals are the sums of the third table. It is written last, in
+one file, so readers see all of a batch or nothing of it.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promolab.functions.numeric import MONEY_SUM, zero_money
+from promolab.functions.numeric import MONEY_SUM
 from promolab.sources.calendar import Calendar, in_calendar, period_of
-from promolab.streaming.order_state import (
-    STATE_COLUMNS,
-    bucket_of,
-    created_paths,
-    mark_created,
-    path_exists,
-    read_state,
-    remove_created,
-    stream_log,
-    tag_batch,
-)
-
+from promolab.sources.order_log import counted_filter, current_versions
+from promolab.streaming.order_state import latest_versions, read_batches, stream_log, write_batch
+
+VERSION_COLUMNS = ["order_id", "ingested_at", "customer_id", "order_ts", "amount", "status"]
+VERSIONS_SCHEMA = ("order_id bigint, ingested_at timestamp_ntz, customer_id bigint, order_ts timestamp_ntz, "
+                   "amount decimal(18,2), status string")
+CELLS_SCHEMA = "customer_id bigint, period string, arm string, orders bigint, gmv decimal(28,2)"
+TOTALS_SCHEMA = "period string, arm string, orders bigint, buyers bigint, gmv decimal(28,2)"
 TOTALS_COLUMNS = ["period", "arm", "orders", "buyers", "gmv"]
 
 
 def _counted(versions: DataFrame, calendar: Calendar, sign: int) -> DataFrame:
     ts = F.col("order_ts")
-    counted = versions.where(F.col("reason").isNull() & (F.col("status") == "delivered") & in_calendar(ts, calendar))
-    return counted.select("customer_id", period_of(ts, calendar).alias("period"),
-                          F.lit(sign).cast("bigint").alias("dn"),
-                          (F.col("amount") * F.lit(sign)).cast(MONEY_SUM).alias("dgmv"))
-
-
-def _stage(spark: SparkSession, batch: DataFrame, out: str, staging: str, roster: DataFrame,
-           calendar: Calendar) -> None:
-    state_path, cells_path, totals_path = f"{out}/state", f"{out}/cells", f"{out}/totals"
-    incoming = tag_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
-        keys = incoming.select("order_id").distinct()
-        if path_exists(spark, state_path):
-            stored = read_state(spark, state_path).where(F.col("bucket").isin(touched))
-        else:
-            stored = incoming.limit(0)
-        latest = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
-        merged = (stored.select(*STATE_COLUMNS, "bucket").unionByName(incoming.select(*STATE_COLUMNS, "bucket"))
-                  .withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1).drop("_rank"))
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{staging}/state")
-        old = stored.join(keys, "order_id", "left_semi")
-        new = spark.read.parquet(f"{staging}/state").join(keys, "order_id", "left_semi")
-        deltas = (_counted(old, calendar, -1).unionByName(_counted(new, calendar, 1))
-                  .groupBy("customer_id", "period").agg(F.sum("dn").alias("dn"), F.sum("dgmv").alias("dgmv"))
-                  .where((F.col("dn") != 0) | (F.col("dgmv") != 0))
-                  .join(roster, "customer_id", "inner")
-                  .withColumn("cbucket", bucket_of(F.col("customer_id"))))
-        deltas = deltas.persist(StorageLevel.MEMORY_AND_DISK)
-        cell_buckets = sorted(r.cbucket for r in deltas.select("cbucket").distinct().collect())
-        if path_exists(spark, cells_path):
-            cells = spark.read.parquet(cells_path).where(F.col("cbucket").isin(cell_buckets))
-        else:
-            cells = spark.createDataFrame([], "customer_id bigint, period string, arm string, n bigint, "
-                                              "gmv decimal(28,2), cbucket int")
-        updated = (cells.drop("arm", "cbucket")
-                   .join(deltas.select("customer_id", "period", "dn", "dgmv"), ["customer_id", "period"], "full"))
-        arms = roster.select("customer_id", F.col("arm").alias("_arm"))
-        updated = (updated.join(arms, "customer_id", "inner")
-                   .select("customer_id", "period", F.col("_arm").alias("arm"),
-                           F.coalesce("n", F.lit(0).cast("bigint")).alias("n_old"),
-                           F.coalesce("gmv", zero_money()).alias("gmv_old"),
-                           (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("bigint").alias("n"),
-                           (F.coalesce("gmv", zero_money()) + F.coalesce("dgmv", zero_money())).cast(MONEY_SUM)
-                           .alias("gmv"),
-                           bucket_of(F.col("customer_id")).alias("cbucket")))
-        updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        (updated.where(F.col("n") != 0).select("customer_id", "period", "arm", "n", "gmv", "cbucket")
-         .write.mode("overwrite").partitionBy("cbucket").parquet(f"{staging}/cells"))
-        change = (updated.groupBy("period", "arm")
-                  .agg((F.sum("n") - F.sum("n_old")).alias("d_orders"),
-                       (F.sum("gmv") - F.sum("gmv_old")).alias("d_gmv"),
-                       (F.sum((F.col("n") > 0).cast("bigint")) - F.sum((F.col("n_old") > 0).cast("bigint")))
-                       .alias("d_buyers")))
-        previous = (spark.read.parquet(totals_path).select(*TOTALS_COLUMNS) if path_exists(spark, totals_path)
-                    else spark.createDataFrame([], "period string, arm string, orders bigint, buyers bigint, "
-                                                   "gmv decimal(28,2)"))
-        totals = (previous.join(change, ["period", "arm"], "full")
-                  .select("period", "arm",
-                          (F.coalesce("orders", F.lit(0)) + F.coalesce("d_orders", F.lit(0))).cast("bigint").alias("orders"),
-                          (F.coalesce("buyers", F.lit(0)) + F.coalesce("d_buyers", F.lit(0))).cast("bigint").alias("buyers"),
-                          (F.coalesce("gmv", zero_money()) + F.coalesce("d_gmv", zero_money())).cast(MONEY_SUM).alias("gmv"))
-                  .where(F.col("orders") > 0))
-        totals.coalesce(1).write.mode("overwrite").parquet(f"{staging}/totals")
-        spark.createDataFrame([(len(touched), len(cell_buckets))], "state_buckets int, cell_buckets int") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{staging}/_complete")
-        updated.unpersist()
-        deltas.unpersist()
-    finally:
-        incoming.unpersist()
-
-
-def _commit(spark: SparkSession, out: str, staging: str) -> None:
-    for table, key in (("state", "bucket"), ("cells", "cbucket")):
-        staged = spark.read.parquet(f"{staging}/{table}")
-        if staged.limit(1).count():
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(key).parquet(f"{out}/{table}"))
-    spark.read.parquet(f"{staging}/totals").coalesce(1).write.mode("overwrite").parquet(f"{out}/totals")
+    return (latest_versions(versions).where(counted_filter() & in_calendar(ts, calendar))
+            .select("customer_id", period_of(ts, calendar).alias("period"),
+                    F.lit(sign).cast("bigint").alias("orders"),
+                    (F.col("amount") * F.lit(sign)).cast(MONEY_SUM).alias("gmv")))
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir: str, roster: DataFrame,
                 calendar: Calendar) -> None:
     """Apply one micro-batch of raw log rows to the monitor's tables."""
     out = out_dir.rstrip("/")
-    staging = f"{out}/_staging/batch={batch_id}"
-    # A batch starts only after the stream recorded the previous one, so
-    # staging of earlier batches that this run wrote is no longer needed.
-    for path in created_paths():
-        prefix = f"{out}/_staging/batch="
-        if path.startswith(prefix) and int(path[len(prefix):]) < batch_id:
-            remove_created(spark, path)
-    if not path_exists(spark, f"{staging}/_complete/_SUCCESS"):
-        mark_created(staging)
-        _stage(spark, batch, out, staging, roster, calendar)
-    _commit(spark, out, staging)
+    earlier = F.col("batch") < batch_id
+    write_batch(current_versions(batch, VERSION_COLUMNS), f"{out}/versions", batch_id)
+    stored = read_batches(spark, f"{out}/versions", VERSIONS_SCHEMA).where(F.col("batch") <= batch_id)
+    touched = stored.where(F.col("batch") == batch_id).select("order_id")
+    versions = stored.join(touched, "order_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        changes = (_counted(versions.where(earlier), calendar, -1).unionByName(_counted(versions, calendar, 1))
+                   .groupBy("customer_id", "period")
+                   .agg(F.sum("orders").alias("orders"), F.sum("gmv").cast(MONEY_SUM).alias("gmv"))
+                   .where((F.col("orders") != 0) | (F.col("gmv") != 0))
+                   .join(roster.select("customer_id", "arm"), "customer_id"))
+        write_batch(changes.select("customer_id", "period", "arm", "orders", "gmv"), f"{out}/cells", batch_id)
+    finally:
+        versions.unpersist()
+
+    cells = read_batches(spark, f"{out}/cells", CELLS_SCHEMA).where(F.col("batch") <= batch_id)
+    changed = cells.where(F.col("batch") == batch_id).select("customer_id", "period")
+    now = F.col("batch") == batch_id
+    per_cell = (cells.join(changed, ["customer_id", "period"], "left_semi")
+                .groupBy("customer_id", "period", "arm")
+                .agg(F.sum("orders").alias("after"),
+                     F.coalesce(F.sum(F.when(earlier, F.col("orders"))), F.lit(0)).alias("before"),
+                     F.sum(F.when(now, F.col("gmv"))).alias("gmv")))
+    totals = (per_cell.groupBy("period", "arm")
+              .agg(F.sum(F.col("after") - F.col("before")).alias("orders"),
+                   F.sum((F.col("after") > 0).cast("bigint") - (F.col("before") > 0).cast("bigint")).alias("buyers"),
+                   F.sum("gmv").cast(MONEY_SUM).alias("gmv")))
+    write_batch(totals.coalesce(1), f"{out}/totals", batch_id)
 
 
 def start_campaign_monitor(spark: SparkSession, source_dir: str, roster: DataFrame, calendar: Calendar,
                            out_dir: str, checkpoint_dir: str, file_pattern: str = "*.parquet",
                            available_now: bool = True, max_files_per_trigger: int | None = None,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Start the monitor; totals are republished to ``out_dir/totals`` after each batch."""
-    fixed_roster = roster.select("customer_id", "arm")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, out_dir, fixed_roster, calendar)
-
+    """Start the monitor; ``published_totals`` reads its state after each batch."""
     writer = (stream_log(spark, source_dir, file_pattern, max_files_per_trigger)
-              .writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir))
+              .writeStream.foreachBatch(
+                  lambda batch, batch_id: apply_batch(spark, batch, batch_id, out_dir, roster, calendar))
+              .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -165,5 +92,9 @@ def start_campaign_monitor(spark: SparkSession, source_dir: str, roster: DataFra
 
 
 def published_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/totals").select(*TOTALS_COLUMNS)
-
+    """Orders, buyers and GMV per month and arm with any counted order."""
+    return (read_batches(spark, f"{out_dir.rstrip('/')}/totals", TOTALS_SCHEMA)
+            .groupBy("period", "arm")
+            .agg(F.sum("orders").alias("orders"), F.sum("buyers").alias("buyers"),
+                 F.sum("gmv").cast(MONEY_SUM).alias("gmv"))
+            .where(F.col("orders") > 0).select(*TOTALS_COLUMNS))

@@ -1,12 +1,9 @@
-"""The current-version state of every order, kept as a bucketed Parquet table.
+"""Tables that grow by one folder per micro-batch.
 
-Each micro-batch is merged into the state by ``foreachBatch``: the batch's
-latest version per order (normalised and tagged with its rejection reason)
-is combined with the stored rows of the buckets it touches, the latest
-``ingested_at`` per order wins, and only those buckets are rewritten
-(through a staging copy, since a job cannot overwrite what it reads).
-Keeping the latest version is idempotent, so replaying a batch after a
-crash, or a crash between staging and commit, leaves the same state.
+A batch writes only its own rows, into ``batch=<id>``, and reads only folders
+of earlier batches. Applying a batch again, after a stop at any point, thus
+replaces its own folder with the same rows, and nothing counts twice. What a
+batch writes depends on its size, not on the history stored before it.
 """
 
 from __future__ import annotations
@@ -14,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promolab.sources import order_log
 from promolab.sources.schemas import PURCHASES
 
-STATE_BUCKETS = 16
-STATE_COLUMNS = [*order_log.CLEAN_COLUMNS, "reason"]
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -28,67 +21,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-_CREATED: set[str] = set()
-
-
-def mark_created(path: str) -> None:
-    """Record a folder this process wrote, so it may later remove it."""
-    _CREATED.add(path.rstrip("/"))
-
-
-def remove_created(spark: SparkSession, path: str) -> None:
-    """Delete ``path`` only if this process created it in this run."""
-    key = path.rstrip("/")
-    if key not in _CREATED:
-        return
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(key)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-    _CREATED.discard(key)
-
-
-def created_paths() -> set[str]:
-    return set(_CREATED)
-
-
-def bucket_of(order_id: F.Column, buckets: int = STATE_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
-
-
-def tag_batch(batch: DataFrame) -> DataFrame:
-    """A batch's latest version per order, normalised, with reason and bucket."""
-    tagged = order_log.clean_and_quarantine(batch)
-    return tagged.withColumn("bucket", bucket_of(F.col("order_id")))
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's rows, replacing what an earlier attempt left of them."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(state_path)
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of all batches, with their ``batch`` number."""
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, state_path: str, batch_id: int,
-                buckets: int = STATE_BUCKETS) -> list[int]:
-    """Merge one micro-batch of raw log rows into the state; return touched buckets."""
-    incoming = tag_batch(batch).persist()
-    try:
-        touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
-        if not touched:
-            return []
-        candidates = incoming
-        if path_exists(spark, state_path):
-            stored = read_state(spark, state_path).where(F.col("bucket").isin(touched))
-            candidates = stored.select(*STATE_COLUMNS, "bucket").unionByName(incoming.select(*STATE_COLUMNS, "bucket"))
-        latest = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
-        merged = (candidates.withColumn("_rank", F.row_number().over(latest))
-                  .where(F.col("_rank") == 1).drop("_rank"))
-        staging = f"{state_path}_staging/batch={batch_id}"
-        mark_created(staging)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
-        remove_created(spark, staging)
-        return touched
-    finally:
-        incoming.unpersist()
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The version with the greatest ``ingested_at`` of each order."""
+    latest = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
+    return (versions.withColumn("_version", F.row_number().over(latest))
+            .where(F.col("_version") == 1).drop("_version"))
 
 
 def stream_log(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",

@@ -34,6 +34,14 @@ def test_permutation_matches_exact(nt, nc, xt, xc):
     assert abs(approx - exact_permutation_p(nt, nc, xt + xc, observed)) < 0.02
 
 
+def test_permutation_of_billions_follows_the_normal_law():
+    n, increased = 3_000_000_000, 900_000_000
+    share = increased / (2 * n)
+    error = math.sqrt(share * (1 - share) * 2 / n)
+    found = stats.permutation_p_value(n, n, increased, 1.5 * error, 20000, 1)
+    assert abs(found - stats.normal_two_sided(1.5)) < 0.02
+
+
 def test_bootstrap_interval_covers_gap():
     low, high = stats.bootstrap_gap_quantiles(500, 120, 480, 90, 20000, 5, 0.95)
     gap = 120 / 500 - 90 / 480
