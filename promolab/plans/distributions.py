@@ -10,22 +10,22 @@ from promolab.operators import distributions, metrics, panel
 from promolab.plans.context import PANEL_SQL, POST, Study, open_study
 from promolab.plans.headline import COMPARISON_SERIES_SQL
 from promolab.session import materialize, new_work_dir
+from promolab.sources.calendar import Calendar
 
 BIN_WIDTH = 10.0
 
 
-def tickets(study: Study) -> DataFrame:
-    """Customer tickets per month, computed once for the passes that follow."""
-    sparse = panel.customer_period_totals(study.counted(), study.roster, study.calendar)
+def tickets(study: Study, period: str | None = None) -> DataFrame:
+    """Customer tickets per month, or of one month, computed once for the passes that follow."""
+    calendar = Calendar((study.period(period),)) if period else study.calendar
+    sparse = panel.customer_period_totals(study.counted(), study.roster, calendar)
     return materialize(distributions.customer_tickets(sparse))
 
 
 def ticket_distribution(spark: SparkSession, data_dir: str, period: str = POST,
                         bin_width: float = BIN_WIDTH) -> DataFrame:
     """Histogram of customer ticket in one month on bins shared by both arms."""
-    study = open_study(spark, data_dir)
-    idx = study.period(period).idx
-    values = tickets(study).where(F.col("period_idx") == idx)
+    values = tickets(open_study(spark, data_dir), period)
     return distributions.histogram(values, "ticket", bin_width)
 
 
@@ -53,15 +53,13 @@ def boxplot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ticket_deciles(spark: SparkSession, data_dir: str, period: str = POST) -> DataFrame:
     """Approximate deciles of customer ticket per arm in one month."""
-    study = open_study(spark, data_dir)
-    values = tickets(study).where(F.col("period_idx") == study.period(period).idx)
+    values = tickets(open_study(spark, data_dir), period)
     return distributions.approx_deciles(values, "ticket", ["arm"])
 
 
 def ticket_ks_test(spark: SparkSession, data_dir: str, period: str = POST) -> DataFrame:
     """Kolmogorov-Smirnov distance between the arms' customer-ticket distributions."""
-    study = open_study(spark, data_dir)
-    values = tickets(study).where(F.col("period_idx") == study.period(period).idx)
+    values = tickets(open_study(spark, data_dir), period)
     return distributions.ks_statistic(values, "ticket", spark.sparkContext.defaultParallelism)
 
 
