@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolab.session import materialize
@@ -37,6 +37,23 @@ def running_counts(counts: DataFrame, order_col: str, count_cols: Sequence[str],
     return out.drop("_range", *[f"_off_{c}" for c in count_cols])
 
 
+def number_in_order(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``position`` (1, 2, ... over all rows in ``order``) and ``total`` (all rows).
+
+    ``order`` should leave no ties. Rows are numbered within value ranges, and
+    the sizes of earlier ranges (one row per range) are added.
+    """
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+               .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
+                       F.sum("_size").over(Window.partitionBy()).alias("total")))
+    return (ranged.withColumn("position", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+            .join(F.broadcast(offsets), "_range")
+            .withColumn("position", F.col("position") + F.col("_before"))
+            .drop("_range", "_before"))
+
+
 def rank_by_hash(df: DataFrame, group_cols: Sequence[str], id_col: str, prefix_len: int = 3) -> DataFrame:
     """Add ``rank``: 1, 2, ... within ``group_cols`` ordered by
     md5(id as decimal text) and then id.

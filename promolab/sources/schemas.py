@@ -33,6 +33,16 @@ COUPON_SENDS = T.StructType([
     T.StructField("channel", T.StringType()),
 ])
 
+COUPON_REDEMPTIONS = T.StructType([
+    T.StructField("redemption_id", T.LongType()),
+    T.StructField("coupon_code", T.StringType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("discount_amount", T.DecimalType(18, 2)),
+    T.StructField("redeemed_at", T.TimestampNTZType()),
+    T.StructField("expires_at", T.TimestampNTZType()),
+])
+
 SHOPPERS = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("signup_ts", T.TimestampNTZType()),
@@ -54,6 +64,7 @@ BY_NAME = {
     "purchases": PURCHASES,
     "assignments": ASSIGNMENTS,
     "coupon_sends": COUPON_SENDS,
+    "coupon_redemptions": COUPON_REDEMPTIONS,
     "shoppers": SHOPPERS,
     "study_periods": STUDY_PERIODS,
 }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class StudyTables:
 
 
 def read_study(spark: SparkSession, data_dir: str) -> StudyTables:
-    return StudyTables(**{name: read_table(spark, data_dir, name) for name in schemas.BY_NAME})
+    return StudyTables(**{f.name: read_table(spark, data_dir, f.name) for f in fields(StudyTables)})
 
 
 def load_table(spark: SparkSession, source: str, name: str, columns: dict[str, str] | None = None,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promolab.sources.schemas import PURCHASES
 
@@ -39,9 +40,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def stream_log(spark: SparkSession, source_dir: str, file_pattern: str = "*.parquet",
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw order log as a stream of new Parquet files in ``source_dir``."""
-    reader = spark.readStream.schema(PURCHASES).option("pathGlobFilter", file_pattern)
+               max_files_per_trigger: int | None = None, schema: StructType = PURCHASES) -> DataFrame:
+    """A raw log (by default of orders) as a stream of new Parquet files in ``source_dir``."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

@@ -38,13 +38,14 @@ def purchase(order_id: int, customer_id: int | None, order_ts: str | None, amoun
 
 def write_study(spark: SparkSession, folder: str, purchases: list[tuple], assignments: list[tuple],
                 shoppers: list[tuple] | None = None, coupon_sends: list[tuple] | None = None,
-                periods: list[tuple] | None = None) -> str:
+                periods: list[tuple] | None = None, redemptions: list[tuple] | None = None) -> str:
     os.makedirs(folder, exist_ok=True)
     tables = {
         "purchases": purchases,
         "assignments": assignments,
         "shoppers": shoppers or [],
         "coupon_sends": coupon_sends or [],
+        "coupon_redemptions": redemptions or [],
         "study_periods": periods or monthly_calendar(),
     }
     for name, rows in tables.items():

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-STUDY_TABLES = ("purchases", "assignments", "coupon_sends", "shoppers", "study_periods")
+STUDY_TABLES = ("purchases", "assignments", "coupon_sends", "coupon_redemptions", "shoppers", "study_periods")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
