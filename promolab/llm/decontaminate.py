@@ -39,6 +39,35 @@ _PLAIN = bytes(32 if i in (9, 10, 11, 12, 13) else i + 32 if 65 <= i < 91 else i
 _FOUND = "array<struct<item_id:bigint,start:int,stop:int,edits:int>>"
 
 
+def _without_case(text: str) -> str:
+    """Case folding; the dotted capital and the dotless small i of Turkish are i as well."""
+    return text.replace("\u0130", "i").replace("\u0131", "i").casefold()
+
+
+def plain(raw: bytes) -> bytes:
+    """UTF-8 text without case, and with a space for each white-space character."""
+    if not raw.isascii():
+        raw = _without_case(raw.decode("utf-8", "surrogateescape")).encode("utf-8", "surrogateescape")
+    return raw.translate(_PLAIN)
+
+
+def original_places(raw: bytes, places: np.ndarray) -> np.ndarray:
+    """The byte positions in ``raw`` of byte positions in its plain form.
+
+    Some characters take more or fewer bytes without case.
+    """
+    if raw.isascii():
+        return places
+    text = raw.decode("utf-8", "surrogateescape")
+    sizes = {c: (len(c.encode("utf-8", "surrogateescape")), len(_without_case(c).encode("utf-8", "surrogateescape")))
+             for c in set(text)}
+    if all(before == after for before, after in sizes.values()):
+        return places
+    before, after = np.cumsum([(0, 0), *map(sizes.__getitem__, text)], axis=0).T
+    at = np.searchsorted(after, places, "right") - 1
+    return np.minimum(before[at] + places - after[at], np.append(before[1:], len(raw))[at])
+
+
 def grams(text: np.ndarray) -> np.ndarray:
     """A number for each q-gram of a byte array."""
     if len(text) < Q:
@@ -69,7 +98,7 @@ class PassageIndex:
     def build(items: list[tuple[int, bytes]]) -> PassageIndex:
         ids, texts, offsets = [], [], []
         for item, raw in items:
-            text = raw.translate(_PLAIN).strip()
+            text = plain(raw).strip()
             if len(text) < MIN_BYTES:
                 continue
             last = max(0, len(text) - PIECE)
@@ -137,8 +166,9 @@ class PassageIndex:
         if not len(self.items):
             return out
         gap = b"\0" * Q
-        starts = np.cumsum([0] + [len(t) + Q for t in texts])
-        joined = np.frombuffer(gap.join(texts).translate(_PLAIN) + gap, np.uint8)
+        plain_texts = [plain(t) for t in texts]
+        starts = np.cumsum([0] + [len(t) + Q for t in plain_texts])
+        joined = np.frombuffer(gap.join(plain_texts) + gap, np.uint8)
         piece, diagonal = self.regions(joined)
         if not len(piece):
             return out
@@ -155,6 +185,11 @@ class PassageIndex:
                   .agg(start=("start", "min"), stop=("stop", "max"), edits=("edits", "max")).reset_index().itertuples()):
             out[r.doc].append({"item_id": int(r.item_id), "start": max(0, int(r.start)), "stop": int(r.stop),
                                "edits": int(r.edits)})
+        for text, found in zip(texts, out, strict=True):
+            if found:
+                places = original_places(text, np.array([(x["start"], x["stop"]) for x in found]))
+                for x, (start, stop) in zip(found, places.tolist(), strict=True):
+                    x["start"], x["stop"] = start, stop
         return out
 
 

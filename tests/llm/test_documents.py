@@ -94,6 +94,15 @@ def test_benchmark_passage_with_edits_is_found(spark):
     assert found == {1: [7], 2: [], 3: []}
 
 
+def test_accented_benchmark_passage_in_capitals_is_found():
+    rng = random.Random(6)
+    item = " ".join(w + rng.choice(["é", "ß", "ı", "ö", "ж"]) for w in sentence(rng, 40).split())
+    index = decontaminate.PassageIndex.build([(7, item.encode())])
+    before, copy = "İẞK ".encode() * 20, item.upper().encode()
+    (found,), = index.search([before + copy + b" after"])
+    assert found == {"item_id": 7, "start": len(before), "stop": len(before + copy), "edits": 0}
+
+
 def test_pseudonyms_keep_format_and_link_equal_values():
     # Made-up personal data; the second card number has a wrong check digit.
     text = "a.b1@mail.test 4111 1111 1111 1111 4111111111111112 2024-02-29 2023-02-29 10.0.0.1 +1 (212) 555-0100"
