@@ -39,6 +39,12 @@ PERSONAL = re.compile(r"""
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
   | (?P<card>(?<!\w)\d(?:[ -]?\d){12,18}(?!\w))
 """, re.VERBOSE | re.ASCII)
+#: First digits and lengths that card issuers use.
+ISSUED = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|3[47]\d{13}|3[0689]\d{12}|35\d{14}|(?:2[2-7]|5[1-5]|8[12]|97)\d{14}"
+                    r"|(?:5[0678]|6\d)\d{11,17}")
+DIGIT_GROUP = re.compile(r"\d+(?!\w)", re.ASCII)
+#: Card numbers are written in at most this many groups.
+CARD_GROUPS = 5
 KINDS = ("email", "phone", "date", "ip", "social", "card")
 
 
@@ -81,9 +87,30 @@ def _digits(text: str) -> str:
     return re.sub(r"\D", "", text)
 
 
+def _valid_card(digits: str) -> bool:
+    return check_digit(digits[:-1]) == int(digits[-1]) and len(set(digits)) > 1
+
+
+def issued_card_end(text: str, start: int) -> int | None:
+    """Where the longest valid number of a card issuer ends that begins at
+    ``start`` and consists of whole digit groups."""
+    digits, end = "", None
+    for _ in range(CARD_GROUPS):
+        group = DIGIT_GROUP.match(text, start)
+        if group is None or len(digits) + len(group[0]) > 19:
+            break
+        digits += group[0]
+        if ISSUED.fullmatch(digits) and _valid_card(digits):
+            end = group.end()
+        if text[group.end():group.end() + 1] not in (" ", "-"):
+            break
+        start = group.end() + 1
+    return end
+
+
 def _card(text: str, key: bytes) -> str | None:
     digits = _digits(text)
-    if check_digit(digits[:-1]) != int(digits[-1]) or len(set(digits)) == 1:
+    if not _valid_card(digits):
         return None
     n = len(digits) - 1
 
@@ -157,17 +184,26 @@ _RULES = {"email": _email, "phone": _phone, "date": _date, "ip": _ip, "social":
 def pseudonymize_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with pseudonyms, and how many values of each kind it had."""
     found = dict.fromkeys(KINDS, 0)
-
-    def replace(match: re.Match) -> str:
-        new = _RULES[match.lastgroup](match[0], key)
-        if new is None:
-            return match[0]
-        found[match.lastgroup] += 1
-        return new
-
     if re.search("[0-9@]", text) is None:
         return text, found
-    return PERSONAL.sub(replace, text), found
+    out, done, at, tried = [], 0, 0, 0
+    while match := PERSONAL.search(text, at):
+        kind, start, at = match.lastgroup, match.start(), match.end()
+        if kind == "card":
+            # Other numbers may stand beside the card, so an issuer's number counts before the whole run of digits.
+            end = issued_card_end(text, start)
+            inner = (m.start() for m in DIGIT_GROUP.finditer(text, start + 1, at) if text[m.start() - 1] in " -")
+            if end is None and (start < tried or any(issued_card_end(text, i) for i in inner)
+                                or not _valid_card(_digits(match[0]))):
+                tried, at = max(tried, at), DIGIT_GROUP.match(text, start).end()
+                continue
+            at = end or at
+        new = _RULES[kind](text[start:at], key)
+        if new is not None:
+            found[kind] += 1
+            out += text[done:start], new
+            done = at
+    return "".join([*out, text[done:]]), found
 
 
 def pseudonymize(docs: DataFrame, key: str, into: str = "pseudonyms") -> DataFrame:

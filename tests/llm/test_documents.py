@@ -115,6 +115,17 @@ def test_pseudonyms_keep_format_and_link_equal_values():
     assert sorted(pii.permute(i, 97, b"k", "x") for i in range(97)) == list(range(97))
 
 
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "4111111111111111"])
+@pytest.mark.parametrize("beside", ["{} 12/27", "{} 123", "7 {}", "5678 {}", "12/27 {} 123", "{} 2024-02-29", "1234 5678 {} 99 1"])
+def test_card_beside_other_numbers_gets_the_same_pseudonym(card, beside):
+    # Well-known test card numbers, with made-up numbers beside them.
+    alone, _ = pii.pseudonymize_text(card, b"k")
+    new, found = pii.pseudonymize_text(beside.format(card), b"k")
+    day, n_days = pii.pseudonymize_text("2024-02-29", b"k")
+    assert new == beside.replace("2024-02-29", day).format(alone) != beside.format(card)
+    assert found["card"] == 1 and found["date"] == ("2024" in beside) * n_days["date"]
+
+
 def test_secret_spans(spark):
     # Invented credentials.
     text = 'é api_key: "abcdefgh12" token=short AKIAABCDEFGHIJKL ' + "0f" * 16 + " kT9xQ2mZ7vB4nL8wR1yC5dH3"
