@@ -12,6 +12,10 @@ Two steps find those strings without sorting all suffixes of the corpus:
    refining the interleave of their suffixes one character at a time (Holt and
    McMillan, "Merging of multi-string BWTs with applications", 2014); blocks that
    are still together after 100 characters are the repeated intervals.
+
+An anchor with more excerpts than one task should hold is dealt over many tasks.
+Each finds the repeats within its shard and passes on the first place of every
+distinct string, and a grouping by string finds the repeats between shards.
 """
 
 from __future__ import annotations
@@ -31,7 +35,7 @@ ship_with_tasks(__name__)
 LENGTH = 100
 ANCHOR = 32
 SLICE_BYTES = 1_000_000
-#: Bytes of excerpts in one shard, and in all shards that are merged together.
+#: Bytes of excerpts in one shard, and in all shards that are merged together in one task.
 SHARD_BYTES = 2_000_000
 MERGE_BYTES = 24_000_000
 
@@ -214,6 +218,11 @@ def later_strings(rows: pd.DataFrame, shard_bytes: int = SHARD_BYTES) -> pd.Data
         found.append((doc[later], start[later]))
         first = stop
     doc, start = (np.concatenate(x) for x in zip(*found, strict=True))
+    return joined_spans(doc, start)
+
+
+def joined_spans(doc: np.ndarray, start: np.ndarray) -> pd.DataFrame:
+    """``doc_id, start, stop`` of the stretches that the given strings cover."""
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
     new = np.ones(len(doc) + 1, bool)
@@ -221,6 +230,31 @@ def later_strings(rows: pd.DataFrame, shard_bytes: int = SHARD_BYTES) -> pd.Data
     return pd.DataFrame({"doc_id": doc[new[:-1]], "start": start[new[:-1]], "stop": start[new[1:]] + LENGTH})
 
 
+def shard_strings(rows: pd.DataFrame) -> pd.DataFrame:
+    """Repeats within one shard of a large anchor, and its distinct strings.
+
+    Rows without ``string`` are spans that start earlier in the shard too. The
+    others give the hash of each distinct string and its first place.
+    """
+    excerpts, strings = list(rows["excerpt"]), rows["strings"].to_numpy(np.int64)
+    _, _, rank = shard_transform(excerpts)
+    lengths = np.array([len(x) + 1 for x in excerpts])
+    row = np.repeat(np.arange(len(rows)), strings)
+    offset = np.arange(len(row)) - (np.cumsum(strings) - strings)[row]
+    position = (np.cumsum(lengths) - lengths)[row] + offset
+    doc, start, block = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row] + offset, rank[position]
+    order = np.lexsort((start, doc, block))
+    doc, start, block, position = doc[order], start[order], block[order], position[order]
+    first = np.ones(len(block), bool)
+    first[1:] = block[1:] != block[:-1]
+    sums, scales = running_hash(np.frombuffer(END.join([*excerpts, b""]), np.uint8))
+    at = position[first]
+    string = mix64((sums[at + LENGTH] - sums[at]) * scales[at]).view(np.int64)
+    distinct = pd.DataFrame({"doc_id": doc[first], "start": start[first], "stop": start[first] + LENGTH,
+                             "key": rows["key"].iloc[0], "string": pd.array(string, "Int64")})
+    return pd.concat([distinct, joined_spans(doc[~first], start[~first])]) if not first.all() else distinct
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop`` (bytes) covering all repeated strings of ``doc_id, text``."""
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,40 +277,57 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
              .where("doc_id > first.doc_id or (doc_id = first.doc_id and start > first.start)")
              .select("doc_id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("stop")))
 
-    differing = firsts.groupBy("key").count().where("count > 1").select("key")
-    wanted = firsts.join(differing, "key").select("key", "first.*")
+    n_bytes = F.sum(F.col("first.strings") + F.lit(LENGTH - 1))
+    differing = (firsts.groupBy("key").agg(F.count(F.lit(1)).alias("count"), n_bytes.alias("bytes")).where("count > 1")
+                 .select("key", F.when(F.col("bytes") > MERGE_BYTES, F.ceil(F.col("bytes") / SHARD_BYTES)).alias("shards")))
+    # Shard 0 is an anchor that one task can hold.
+    shard = F.coalesce(F.pmod(F.xxhash64("first.doc_id", "first.start"), F.col("shards")) + 1, F.lit(0)).cast("int")
+    wanted = firsts.join(differing, "key").select("key", shard.alias("shard"), "first.*")
 
     @F.pandas_udf("array<binary>")
     def cut(text: pd.Series, places: pd.Series) -> pd.Series:
         return pd.Series([[bytes(t[p["start"]:p["start"] + p["strings"] + LENGTH - 1]) for p in ps]
                           for t, ps in zip(text, places, strict=True)], dtype=object)
 
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "place", "key")).alias("places"))
+    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings", "place", "key", "shard")).alias("places"))
     excerpts = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(by_doc, "doc_id")
                 .select("doc_id", F.explode(F.arrays_zip("places", cut("text", "places").alias("excerpt"))).alias("x"))
                 .select("doc_id", "x.places.*", "x.excerpt"))
 
+    def repeats_in(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        whole = rows[rows["shard"] == 0]
+        if len(whole):
+            yield later_strings(whole, SHARD_BYTES)
+        for _, part in rows[rows["shard"] > 0].groupby(["key", "shard"]):
+            yield shard_strings(part)
+
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size, last = [], 0, None
+        held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += int(batch["excerpt"].map(len).sum())
             if size >= MERGE_BYTES:
-                # Rows come sorted by key; the last key may go on in the next batch.
+                # Rows come sorted by key and shard; the last shard may go on in the next batch.
                 rows = pd.concat(held)
-                last = rows["key"].iloc[-1]
-                done = rows[rows["key"] != last]
-                if len(done):
-                    yield later_strings(done)
-                held = [rows[rows["key"] == last]]
+                last = (rows["key"] == rows["key"].iloc[-1]) & (rows["shard"] == rows["shard"].iloc[-1])
+                yield from map(complete, repeats_in(rows[~last]))
+                held = [rows[last]]
                 size = int(held[0]["excerpt"].map(len).sum())
         if held:
-            yield later_strings(pd.concat(held))
-
-    within = (excerpts.repartition("key").sortWithinPartitions("key")
-              .select("key", "doc_id", "start", "strings", "place", "excerpt")
-              .mapInPandas(merge, "doc_id bigint, start int, stop int"))
-    return stored(again, "spans").union(stored(within, "spans"))
+            yield from map(complete, repeats_in(pd.concat(held)))
+
+    def complete(spans: pd.DataFrame) -> pd.DataFrame:
+        return spans.reindex(columns=["doc_id", "start", "stop", "key", "string"]).astype({"key": "Int64", "string": "Int64"})
+
+    within = stored(excerpts.repartition("key", "shard").sortWithinPartitions("key", "shard")
+                    .select("key", "shard", "doc_id", "start", "strings", "place", "excerpt")
+                    .mapInPandas(merge, "doc_id bigint, start int, stop int, key bigint, string bigint"), "spans")
+    # A string has at most one place for each shard of its anchor.
+    places = F.array_sort(F.collect_list(F.struct("doc_id", "start", "stop")))
+    between = (within.where("string is not null").groupBy("key", "string").agg(places.alias("places"))
+               .select(F.explode(F.slice("places", 2, F.size("places"))).alias("later")).select("later.*"))
+    return (stored(again, "spans").union(within.where("string is null").select("doc_id", "start", "stop"))
+            .union(between))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts):
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
 
 
-def test_repeats_equal_brute_force(docs, texts):
+def without_repeats(texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
         raw = (t or "").encode()
@@ -58,9 +58,32 @@ def test_repeats_equal_brute_force(docs, texts):
                 gone.update(range(a, a + 100))
             seen.add(raw[a:a + 100])
         want[i] = bytes(b for k, b in enumerate(raw) if k not in gone)
+    return want
+
+
+def test_repeats_equal_brute_force(docs, texts):
+    want = without_repeats(texts)
     assert {r.doc_id: bytes(r.kept_text) for r in repeated_passages.remove_repeats(docs).collect()} == want
 
 
+def test_no_task_merges_all_excerpts_of_a_common_passage(spark, monkeypatch):
+    merged_blocks, limit = repeated_passages.merged_blocks, 6000
+
+    def bounded(shards):
+        assert sum(len(order) for order, _, _ in shards) <= 1.1 * limit
+        return merged_blocks(shards)
+
+    monkeypatch.setattr(repeated_passages, "merged_blocks", bounded)
+    monkeypatch.setattr(repeated_passages, "MERGE_BYTES", limit)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 2000)
+    rng = random.Random(8)
+    passage, beside = sentence(rng, 40), [sentence(rng, 12) for _ in range(40)]
+    texts = [rng.choice(beside)[-rng.randint(5, 50):] + passage + rng.choice(beside)[:rng.randint(5, 50)] for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept_text) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert found == without_repeats(texts)
+
+
 def test_merged_shards_find_the_same_blocks_as_one():
     rng = random.Random(1)
     parts = [bytes(rng.choices(b"ab", k=60)) + b"common passage " * 8 for _ in range(12)]
