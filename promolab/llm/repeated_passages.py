@@ -44,6 +44,7 @@ GRID = 10
 #: Never part of UTF-8 text.
 END = b"\xff"
 
+#: Largest position that fits beside an anchor's hash.
 _PLACE = np.uint64((1 << 24) - 1)
 _BASE = 0x2545F4914F6CDD1D
 
@@ -259,10 +260,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, stop`` (bytes) covering all repeated strings of ``doc_id, text``."""
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            # A long text is looked at in pieces that share 99 bytes, so each string lies in one of them.
+            longest = int(_PLACE) - SLICE_BYTES
+            pieces = [(doc, begin, text[begin:begin + longest]) for doc, text in zip(batch["doc_id"], batch["text"], strict=True)
+                      for begin in range(0, len(text) - LENGTH + 1, longest - LENGTH + 1)]
+            ids, begins = (np.array([p[i] for p in pieces], np.int64) for i in (0, 1))
             done = 0
-            for part in slices(batch["text"], SLICE_BYTES):
+            for part in slices((text for _, _, text in pieces), SLICE_BYTES):
                 rows = anchor_rows(part)
-                rows.insert(0, "doc_id", batch["doc_id"].to_numpy()[done + rows["text"].to_numpy(np.int64)])
+                piece = done + rows["text"].to_numpy(np.int64)
+                rows.insert(0, "doc_id", ids[piece])
+                rows["start"] += begins[piece]
                 done += len(part)
                 yield rows.drop(columns="text")
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from promolab.llm import decontaminate, mixing, near_duplicates, pii, quality, repeated_passages, secret_scan, toxicity
@@ -84,6 +85,17 @@ def test_no_task_merges_all_excerpts_of_a_common_passage(spark, monkeypatch):
     assert found == without_repeats(texts)
 
 
+def test_repeats_in_texts_longer_than_an_anchor_position(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_PLACE", np.uint64((1 << 12) - 1))
+    monkeypatch.setattr(repeated_passages, "SLICE_BYTES", 1000)
+    rng = random.Random(9)
+    passages = [sentence(rng, 50) for _ in range(60)]
+    texts = [" ".join(passages), *passages[::7], sentence(rng, 900) + passages[3] + passages[50]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept_text) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert found == without_repeats(texts)
+
+
 def test_merged_shards_find_the_same_blocks_as_one():
     rng = random.Random(1)
     parts = [bytes(rng.choices(b"ab", k=60)) + b"common passage " * 8 for _ in range(12)]
