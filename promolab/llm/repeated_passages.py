@@ -344,7 +344,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Takes ``doc_id, text`` with unique ids. Texts are UTF-8 bytes (null: empty),
     and strings are compared inside documents only. The kept text is binary, as a
     passage may start or end inside a character.
+
+    Documents without an id come after all others, in an order given by their
+    texts. Equal texts without ids count as one document.
     """
+    last = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    docs = docs.select(F.col("doc_id").alias("given_id"), F.coalesce("doc_id", last).alias("doc_id"), "text")
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     @F.pandas_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept_text binary")
@@ -363,8 +368,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 out.append((len(raw), len(raw) - len(kept), runs, kept))
             yield pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_text"])
 
-    return (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(spans, "doc_id", "left")
-            .select("doc_id", keep("text", "spans").alias("r")).select("doc_id", "r.*"))
+    return (docs.select("given_id", "doc_id", F.col("text").cast("binary").alias("text")).join(spans, "doc_id", "left")
+            .select(F.col("given_id").alias("doc_id"), keep("text", "spans").alias("r")).select("doc_id", "r.*"))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

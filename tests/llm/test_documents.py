@@ -96,6 +96,15 @@ def test_repeats_in_texts_longer_than_an_anchor_position(spark, monkeypatch):
     assert found == without_repeats(texts)
 
 
+def test_documents_without_id_come_last_among_repeats(spark):
+    rng = random.Random(10)
+    passage, other = sentence(rng, 40), sentence(rng, 40)
+    docs = spark.createDataFrame([(None, passage), (1, passage), (2, passage), (None, other + passage)],
+                                 "doc_id long, text string")
+    found = [(r.doc_id, bytes(r.kept_text).decode()) for r in repeated_passages.remove_repeats(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, ""), (1, passage), (2, ""), (None, other)], key=str)
+
+
 def test_merged_shards_find_the_same_blocks_as_one():
     rng = random.Random(1)
     parts = [bytes(rng.choices(b"ab", k=60)) + b"common passage " * 8 for _ in range(12)]
