@@ -15,12 +15,16 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from promolab.functions import ship_with_tasks
 from promolab.llm.common import stored, table
@@ -30,14 +34,13 @@ ship_with_tasks(__name__)
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
-#: Characters after which a long text may be cut for encoding.
-PART = 1 << 16
-#: Neither tokenizer joins what lies on both sides of a single space between letters.
-_BETWEEN_WORDS = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
-
-_FIELDS = ("a_ids", "b_ids", "a_ends", "b_ends")
-_ALIGNMENT = f"struct<{','.join(f'{f}:array<int>' for f in _FIELDS)}>"
-
+#: Neither tokenizer joins what lies on both sides of a single space.
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+#: Alignments of words of at most this many characters are remembered, for so many words at a time.
+REMEMBERED_LENGTH = 40
+REMEMBERED_WORDS = 1 << 18
+#: Characters of text whose results one batch holds, unless a single text is longer.
+BATCH = 1 << 20
 
 def byte_level_characters() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary.
@@ -50,116 +53,136 @@ def byte_level_characters() -> dict[str, int]:
     return {chr(b if b in printable else next(others)): b for b in range(256)}
 
 
-Encoder = Callable[[str], tuple[list[int], list[bytes]]]
+class Vocabulary(NamedTuple):
+    """How a tokenizer encodes a text with a space put before it, and what each id stands for."""
+    encode: Callable[[str], list[int]]
+    raw: list[bytes]
+    names: list[str]
+
+
+def _vocabulary(encode: Callable[[str], list[int]], raw: list[bytes]) -> Vocabulary:
+    return Vocabulary(encode, raw, list(map(str, range(len(raw)))))
 
 
-def byte_level_encoder(path: str) -> Encoder:
-    """Ids and bytes of the tokens of a text with a space put before it."""
+def byte_level_vocabulary(path: str) -> Vocabulary:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     of = byte_level_characters()
-    known = {i: bytes(of[c] for c in token) if set(token) <= of.keys() else token.encode()
-             for token, i in tokenizer.get_vocab().items()}
+    raw = [b""] * tokenizer.get_vocab_size()
+    for token, i in tokenizer.get_vocab().items():
+        raw[i] = bytes(of[c] for c in token) if set(token) <= of.keys() else token.encode()
+    return _vocabulary(lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, raw)
 
-    def encode(text: str) -> tuple[list[int], list[bytes]]:
-        ids = tokenizer.encode(" " + text, add_special_tokens=False).ids
-        return ids, [known[i] for i in ids]
 
-    return encode
-
-
-def piece_encoder(path: str) -> Encoder:
-    """Ids and bytes of the pieces of a text; the model puts a space before it by itself."""
+def piece_vocabulary(path: str) -> Vocabulary:
+    """The model puts the space before a text by itself."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
-    known = [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
-             for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
-
-    def encode(text: str) -> tuple[list[int], list[bytes]]:
-        ids = model.encode(text, num_threads=1)
-        return ids, [known[i] for i in ids]
-
-    return encode
-
+    pieces = map(model.id_to_piece, range(model.get_piece_size()))
+    return _vocabulary(lambda text: model.encode(text, num_threads=1),
+                       [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+                        for i, piece in enumerate(pieces)])
+
+
+class Alignment(NamedTuple):
+    """Groups as text, like ``17,4|9;3|12,5``, numbers of tokens, and the linked ids of both sides as 32-bit integers."""
+    groups: str
+    n_a: int
+    n_b: int
+    a_links: bytes
+    b_links: bytes
+
+
+NOT_ALIGNED = Alignment("", 0, 0, b"", b"")
+_TYPE = pa.struct([("groups", pa.string()), ("n_a", pa.int64()), ("n_b", pa.int64()),
+                   ("a_links", pa.list_(pa.int32())), ("b_links", pa.list_(pa.int32()))])
+
+
+def align_part(part: str, vocabulary_a: Vocabulary, vocabulary_b: Vocabulary) -> Alignment | None:
+    """Align what both tokenizers make of a space and ``part``; None if either changes its bytes."""
+    text = (" " + part).encode()
+    at = []
+    ids = []
+    for encode, raw, _ in (vocabulary_a, vocabulary_b):
+        own = encode(part)
+        tokens = [raw[i] for i in own]
+        if b"".join(tokens) != text:
+            return None
+        ids.append(own)
+        at.append(dict(zip(accumulate(map(len, tokens)), range(1, len(own) + 1), strict=True)))
+    (a, b), (a_at, b_at) = ids, at
+    a_names, b_names = vocabulary_a.names, vocabulary_b.names
+    groups, a_links, b_links, i, j = [], [], [], 0, 0
+    for end in sorted(a_at.keys() & b_at.keys()):
+        a_to, b_to = a_at[end], b_at[end]
+        groups.append(",".join([a_names[x] for x in a[i:a_to]]) + "|" + ",".join([b_names[x] for x in b[j:b_to]]))
+        # No token is empty, so only the last of each side end together.
+        a_links.append(a[a_to - 1])
+        b_links.append(b[b_to - 1])
+        i, j = a_to, b_to
+    return Alignment(";".join(groups), len(a), len(b), array("i", a_links).tobytes(), array("i", b_links).tobytes())
+
+
+def aligner(vocabulary_a: Vocabulary, vocabulary_b: Vocabulary) -> Callable[[str | None], Alignment]:
+    """A function that aligns whole texts.
+
+    Both tokenizers end a token before every single space between other characters, so
+    words are aligned one by one and frequent ones only once.
+    """
+    @lru_cache(maxsize=REMEMBERED_WORDS)
+    def remembered(word: str) -> Alignment | None:
+        return align_part(word, vocabulary_a, vocabulary_b)
 
-def parts(text: str, size: int = PART) -> Iterator[str]:
-    """A text cut at single spaces between letters, in parts of at least ``size`` characters.
+    def align(text: str | None) -> Alignment:
+        found = [remembered(word) if len(word) <= REMEMBERED_LENGTH else align_part(word, vocabulary_a, vocabulary_b)
+                 for word in _BETWEEN_WORDS.split(text)] if text else []
+        if not found or None in found:
+            return NOT_ALIGNED
+        groups, n_a, n_b, a_links, b_links = zip(*found, strict=True)
+        return Alignment(";".join(groups), sum(n_a), sum(n_b), b"".join(a_links), b"".join(b_links))
 
-    The spaces are left out, as every part gets one put before it.
-    """
-    start = 0
-    while len(text) - start > size and (cut := _BETWEEN_WORDS.search(text, start + size)):
-        yield text[start:cut.start()]
-        start = cut.end()
-    yield text[start:]
+    return align
 
 
-def align(text: str | None, encode_a: Encoder, encode_b: Encoder, size: int = PART) -> tuple[array, ...]:
-    """``a_ids, b_ids, a_ends, b_ends`` of a text.
+def as_arrow(found: list[Alignment]) -> pa.Array:
+    def lists(links: list[bytes]) -> pa.Array:
+        offsets = np.cumsum([0, *map(len, links)], dtype=np.int32) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(links), np.int32)))
 
-    Group ``i`` holds the ids up to ``a_ends[i]`` and ``b_ends[i]`` that the groups
-    before it do not. All four are empty when either tokenizer loses or changes bytes.
-    """
-    a_ids, b_ids, a_ends, b_ends = found = tuple(array("i") for _ in _FIELDS)
-    for part in parts(text, size) if text else ():
-        (a, a_bytes), (b, b_bytes) = encode_a(part), encode_b(part)
-        raw = (" " + part).encode()
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-            return tuple(array("i") for _ in _FIELDS)
-        a_at = dict(zip(accumulate(map(len, a_bytes)), range(len(a_ids) + 1, len(a_ids) + len(a) + 1), strict=True))
-        b_at = dict(zip(accumulate(map(len, b_bytes)), range(len(b_ids) + 1, len(b_ids) + len(b) + 1), strict=True))
-        shared = sorted(a_at.keys() & b_at.keys())
-        a_ends.extend(map(a_at.__getitem__, shared))
-        b_ends.extend(map(b_at.__getitem__, shared))
-        a_ids.extend(a)
-        b_ids.extend(b)
-    return found
-
-
-def write_groups(a_ids: list[int], b_ids: list[int], a_ends: list[int], b_ends: list[int]) -> str:
-    """An alignment as text, like ``17,4|9;3|12,5``."""
-    a, b = list(map(str, a_ids)), list(map(str, b_ids))
-    return ";".join([f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in
-                     zip([0, *a_ends], a_ends, [0, *b_ends], b_ends)])
+    groups, n_a, n_b, a_links, b_links = zip(*found, strict=True)
+    return pa.StructArray.from_arrays([pa.array(groups, pa.string()), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),
+                                       lists(a_links), lists(b_links)], fields=list(_TYPE))
 
 
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, text: str = "text",
                  into: str = "alignment") -> DataFrame:
-    """Add the struct ``into``: ``a_ids, b_ids`` of each text and the ``a_ends, b_ends`` of its groups.
+    """Add the struct ``into``, an ``Alignment`` of the tokens of each text.
 
     ``a`` is the byte-level tokenizer, ``b`` the SentencePiece model; names of special
-    tokens inside a text are plain text. All arrays are empty for a null or empty text
-    and for one that a tokenizer does not keep byte for byte. Other columns and
-    repeated rows stay; a column named like ``into`` is replaced.
+    tokens inside a text are plain text. A null or empty text, and one that a
+    tokenizer does not keep byte for byte, has no tokens. Other columns and repeated
+    rows stay; a column named like ``into`` is replaced.
     """
-    @F.arrow_udf(_ALIGNMENT)
-    def aligned(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_a, encode_b = byte_level_encoder(byte_level_path), piece_encoder(piece_path)
-        for batch in texts:
-            columns = [(array("i"), array("i", [0])) for _ in _FIELDS]
-            for value in batch:
-                for (values, offsets), found in zip(columns, align(value.as_py(), encode_a, encode_b), strict=True):
-                    values.extend(found)
-                    offsets.append(len(values))
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(pa.array(np.asarray(o), pa.int32()), pa.array(np.asarray(v), pa.int32()))
-                 for v, o in columns], _FIELDS)
+    docs = docs.drop(into)
+    at = docs.columns.index(text)
 
-    return docs.withColumn(into, aligned(F.col(text)))
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        align = aligner(byte_level_vocabulary(byte_level_path), piece_vocabulary(piece_path))
+        for batch in batches:
+            start, held, found = 0, 0, []
+            for row, value in enumerate(batch.column(at), 1):
+                raw = value.as_py()
+                found.append(align(raw))
+                held += len(raw or "")
+                if held >= BATCH or row == batch.num_rows:
+                    columns = [*batch.slice(start, row - start).columns, as_arrow(found)]
+                    yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, into])
+                    start, held, found = row, 0, []
 
-
-def groups_as_text(alignment: str) -> Column:
-    """``write_groups`` of every alignment."""
-    @F.arrow_udf("string")
-    def written(alignments: pa.Array) -> pa.Array:
-        columns = [alignments.field(name) for name in _FIELDS]
-        return pa.array([write_groups(*(c[i].values.to_pylist() for c in columns)) for i in range(len(alignments))],
-                        pa.string())
-
-    return written(alignment)
+    return docs.mapInArrow(aligned, StructType([*docs.schema.fields, StructField(into, from_arrow_type(_TYPE))]))
 
 
 def count_links(linked: DataFrame) -> DataFrame:
@@ -201,16 +224,9 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizers: str | No
     """
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = align_tokens(docs, f"{folder}/{BYTE_LEVEL_FILE}", f"{folder}/{PIECE_FILE}")
-    groups = groups_as_text("alignment")
-
-    def linked_ids(side: str):
-        return F.transform(f"alignment.{side}_ends", lambda end: F.get(f"alignment.{side}_ids", end - 1))
-
-    linked = stored(aligned.select(
-        "doc_id", F.size("alignment.a_ids").cast("long").alias("n_a"), F.size("alignment.b_ids").cast("long").alias("n_b"),
-        linked_ids("a").alias("a_links"), linked_ids("b").alias("b_links"),
-        F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256)).alias("groups_sha256")), "links")
+    aligned = align_tokens(docs, f"{folder}/{BYTE_LEVEL_FILE}", f"{folder}/{PIECE_FILE}").select("doc_id", "alignment.*")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    linked = stored(aligned.select("doc_id", "n_a", "n_b", "a_links", "b_links", digest.alias("groups_sha256")), "links")
     n_groups = F.size("a_links").cast("long")
     return (score_links(linked, count_links(linked))
             .select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"),

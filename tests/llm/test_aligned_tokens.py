@@ -74,17 +74,18 @@ def test_groups_links_and_counts_equal_a_slow_version(spark, texts, docs, tmp_pa
             hashlib.sha256(written.encode()).hexdigest() if own else "")
 
 
-def test_long_texts_are_encoded_in_parts_without_a_difference(texts):
-    a, b = alignment.byte_level_encoder(A_PATH), alignment.piece_encoder(B_PATH)
-    text = " ".join(t for t in texts if t and "▁" not in t)
-    assert len(list(alignment.parts(text, 40))) > 20
-    assert alignment.align(text, a, b, size=40) == alignment.align(text, a, b)
+def test_words_are_encoded_one_by_one_without_a_difference(texts):
+    a, b = alignment.byte_level_vocabulary(A_PATH), alignment.piece_vocabulary(B_PATH)
+    align = alignment.aligner(a, b)
+    for text in texts:
+        if text and "▁" not in text:
+            assert align(text) == alignment.align_part(text, a, b)
 
 
 def test_other_columns_stay_and_empty_tables_work(docs):
     aligned = alignment.align_tokens(docs, A_PATH, B_PATH)
     assert aligned.columns == docs.columns
-    assert len(aligned.where("alignment.a_ids is not null").collect()) == docs.count()
+    assert len(aligned.where("alignment.groups is not null").collect()) == docs.count()
     assert alignment.align_tokens(docs.limit(0), A_PATH, B_PATH).collect() == []
 
 
