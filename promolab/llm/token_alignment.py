@@ -5,18 +5,17 @@ text falls into groups that hold whole tokens of both, and the two tokens that e
 there are linked. How often two ids are linked over a corpus tells which id of one
 vocabulary stands for which of the other.
 
-Tokenizers are read from files: a byte-level BPE (``tokenizers`` JSON) and a
+Tokenizers are read from files: a byte-level BPE (``tiktoken`` ranks) and a
 SentencePiece model with byte fallback. Every executor must find them under the path.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,27 +30,19 @@ from promolab.llm.common import stored, table
 
 ship_with_tasks(__name__)
 
-BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+BYTE_LEVEL_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
 
+#: How the byte-level tokenizer splits a text before it joins bytes to tokens.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Characters after which a long text may be cut for encoding.
+PART = 1 << 16
 #: Neither tokenizer joins what lies on both sides of a single space.
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-#: Alignments of words of at most this many characters are remembered, for so many words at a time.
-REMEMBERED_LENGTH = 40
-REMEMBERED_WORDS = 1 << 18
 #: Characters of text whose results one batch holds, unless a single text is longer.
 BATCH = 1 << 20
 
-def byte_level_characters() -> dict[str, int]:
-    """The character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves, the other bytes in turn for
-    the characters from code 256 on.
-    """
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return {chr(b if b in printable else next(others)): b for b in range(256)}
-
 
 class Vocabulary(NamedTuple):
     """How a tokenizer encodes a text with a space put before it, and what each id stands for."""
@@ -65,15 +56,12 @@ def _vocabulary(encode: Callable[[str], list[int]], raw: list[bytes]) -> Vocabul
 
 
 def byte_level_vocabulary(path: str) -> Vocabulary:
-    from tokenizers import Tokenizer
+    from tiktoken import Encoding
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    of = byte_level_characters()
-    raw = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        raw[i] = bytes(of[c] for c in token) if set(token) <= of.keys() else token.encode()
-    return _vocabulary(lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, raw)
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    model = Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return _vocabulary(lambda text: model.encode_ordinary(" " + text), sorted(ranks, key=ranks.get))
 
 
 def piece_vocabulary(path: str) -> Vocabulary:
@@ -101,50 +89,51 @@ _TYPE = pa.struct([("groups", pa.string()), ("n_a", pa.int64()), ("n_b", pa.int6
                    ("a_links", pa.list_(pa.int32())), ("b_links", pa.list_(pa.int32()))])
 
 
+def parts(text: str, size: int = PART) -> Iterator[str]:
+    """A text cut at single spaces, in parts of at least ``size`` characters.
+
+    The spaces are left out, as every part gets one put before it.
+    """
+    start = 0
+    while len(text) - start > size and (cut := _BETWEEN_WORDS.search(text, start + size)):
+        yield text[start:cut.start()]
+        start = cut.end()
+    yield text[start:]
+
+
+def _written(ids: list[int], stops: list[int], names: list[str]) -> list[str]:
+    """The ids up to each stop, joined by commas."""
+    after = [","] * len(ids)
+    for stop in stops:
+        after[stop - 1] = ";"
+    return "".join(chain.from_iterable(zip(map(names.__getitem__, ids), after, strict=True))).split(";")[:-1]
+
+
 def align_part(part: str, vocabulary_a: Vocabulary, vocabulary_b: Vocabulary) -> Alignment | None:
     """Align what both tokenizers make of a space and ``part``; None if either changes its bytes."""
     text = (" " + part).encode()
-    at = []
-    ids = []
+    ids, index_at = [], []
     for encode, raw, _ in (vocabulary_a, vocabulary_b):
-        own = encode(part)
-        tokens = [raw[i] for i in own]
+        ids.append(encode(part))
+        tokens = list(map(raw.__getitem__, ids[-1]))
         if b"".join(tokens) != text:
             return None
-        ids.append(own)
-        at.append(dict(zip(accumulate(map(len, tokens)), range(1, len(own) + 1), strict=True)))
-    (a, b), (a_at, b_at) = ids, at
-    a_names, b_names = vocabulary_a.names, vocabulary_b.names
-    groups, a_links, b_links, i, j = [], [], [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        a_to, b_to = a_at[end], b_at[end]
-        groups.append(",".join([a_names[x] for x in a[i:a_to]]) + "|" + ",".join([b_names[x] for x in b[j:b_to]]))
-        # No token is empty, so only the last of each side end together.
-        a_links.append(a[a_to - 1])
-        b_links.append(b[b_to - 1])
-        i, j = a_to, b_to
-    return Alignment(";".join(groups), len(a), len(b), array("i", a_links).tobytes(), array("i", b_links).tobytes())
-
-
-def aligner(vocabulary_a: Vocabulary, vocabulary_b: Vocabulary) -> Callable[[str | None], Alignment]:
-    """A function that aligns whole texts.
-
-    Both tokenizers end a token before every single space between other characters, so
-    words are aligned one by one and frequent ones only once.
-    """
-    @lru_cache(maxsize=REMEMBERED_WORDS)
-    def remembered(word: str) -> Alignment | None:
-        return align_part(word, vocabulary_a, vocabulary_b)
-
-    def align(text: str | None) -> Alignment:
-        found = [remembered(word) if len(word) <= REMEMBERED_LENGTH else align_part(word, vocabulary_a, vocabulary_b)
-                 for word in _BETWEEN_WORDS.split(text)] if text else []
-        if not found or None in found:
-            return NOT_ALIGNED
-        groups, n_a, n_b, a_links, b_links = zip(*found, strict=True)
-        return Alignment(";".join(groups), sum(n_a), sum(n_b), b"".join(a_links), b"".join(b_links))
-
-    return align
+        index_at.append(dict(zip(accumulate(map(len, tokens)), range(1, len(tokens) + 1), strict=True)))
+    shared = sorted(index_at[0].keys() & index_at[1].keys())
+    stops = [list(map(at.__getitem__, shared)) for at in index_at]
+    groups = map("|".join, zip(*map(_written, ids, stops, (vocabulary_a.names, vocabulary_b.names)), strict=True))
+    # No token is empty, so only the last of each side end together.
+    links = [np.array(own, np.int32)[np.array(to) - 1].tobytes() for own, to in zip(ids, stops, strict=True)]
+    return Alignment(";".join(groups), *map(len, ids), *links)
+
+
+def align(text: str | None, vocabulary_a: Vocabulary, vocabulary_b: Vocabulary, size: int = PART) -> Alignment:
+    """Align a whole text, a long one in parts, as both tokenizers end a token where it is cut."""
+    found = [align_part(part, vocabulary_a, vocabulary_b) for part in parts(text, size)] if text else []
+    if not found or None in found:
+        return NOT_ALIGNED
+    groups, n_a, n_b, a_links, b_links = zip(*found, strict=True)
+    return Alignment(";".join(groups), sum(n_a), sum(n_b), b"".join(a_links), b"".join(b_links))
 
 
 def as_arrow(found: list[Alignment]) -> pa.Array:
@@ -170,12 +159,12 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, text: s
     at = docs.columns.index(text)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align = aligner(byte_level_vocabulary(byte_level_path), piece_vocabulary(piece_path))
+        vocabularies = byte_level_vocabulary(byte_level_path), piece_vocabulary(piece_path)
         for batch in batches:
             start, held, found = 0, 0, []
             for row, value in enumerate(batch.column(at), 1):
                 raw = value.as_py()
-                found.append(align(raw))
+                found.append(align(raw, *vocabularies))
                 held += len(raw or "")
                 if held >= BATCH or row == batch.num_rows:
                     columns = [*batch.slice(start, row - start).columns, as_arrow(found)]
@@ -207,11 +196,12 @@ def score_links(linked: DataFrame, counts: DataFrame, into: str = "links") -> Da
 
     @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
     def scored(a_links: pa.Array, b_links: pa.Array) -> pa.Array:
-        a, b = (np.asarray(x.flatten(), np.int64) for x in (a_links, b_links))
-        at = np.searchsorted(pair, (a << 32) + b)
-        bounds = np.concatenate([[0], np.cumsum(np.asarray(a_links.value_lengths()))])
-        sums = [np.concatenate([[0], np.cumsum(x[at], dtype=np.int64)])[bounds] for x in (best, n)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(x)) for x in sums], ["n_best", "count_sum"])
+        n_best, count_sum = [], []
+        for a, b in zip(a_links, b_links, strict=True):
+            at = np.searchsorted(pair, (np.asarray(a.values, np.int64) << 32) + np.asarray(b.values))
+            n_best.append(int(best[at].sum()))
+            count_sum.append(int(n[at].sum()))
+        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (n_best, count_sum)], ["n_best", "count_sum"])
 
     return linked.withColumn(into, scored("a_links", "b_links"))
 

@@ -9,6 +9,7 @@ import pytest
 
 from promolab.llm import token_alignment as alignment
 
+JSON_PATH = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 A_PATH = f"{os.environ['TOKENIZER_DIR']}/{alignment.BYTE_LEVEL_FILE}"
 B_PATH = f"{os.environ['TOKENIZER_DIR']}/{alignment.PIECE_FILE}"
 
@@ -33,11 +34,11 @@ def slow_groups(text):
 
     if not text or "▁" in text:
         return []
-    tokenizer = Tokenizer.from_file(A_PATH)
+    tokenizer = Tokenizer.from_file(JSON_PATH)
     tokenizer.encode_special_tokens = True
-    of = alignment.byte_level_characters()
     encoded = tokenizer.encode(" " + text, add_special_tokens=False)
-    a = [(i, len([of[c] for c in token])) for i, token in zip(encoded.ids, encoded.tokens, strict=True)]
+    # Each character of a byte-level token stands for one byte.
+    a = [(i, len(token)) for i, token in zip(encoded.ids, encoded.tokens, strict=True)]
     model = SentencePieceProcessor(model_file=B_PATH)
     b = [(i, 1 if model.is_byte(i) else len(model.id_to_piece(i).replace("▁", " ").encode())) for i in model.encode(text)]
     groups, now, a_end, b_end = [], ([], []), 0, 0
@@ -74,12 +75,11 @@ def test_groups_links_and_counts_equal_a_slow_version(spark, texts, docs, tmp_pa
             hashlib.sha256(written.encode()).hexdigest() if own else "")
 
 
-def test_words_are_encoded_one_by_one_without_a_difference(texts):
-    a, b = alignment.byte_level_vocabulary(A_PATH), alignment.piece_vocabulary(B_PATH)
-    align = alignment.aligner(a, b)
-    for text in texts:
-        if text and "▁" not in text:
-            assert align(text) == alignment.align_part(text, a, b)
+def test_long_texts_are_encoded_in_parts_without_a_difference(texts):
+    vocabularies = alignment.byte_level_vocabulary(A_PATH), alignment.piece_vocabulary(B_PATH)
+    text = " ".join(t for t in texts if t and "▁" not in t)
+    assert len(list(alignment.parts(text, 40))) > 20
+    assert alignment.align(text, *vocabularies, size=40) == alignment.align_part(text, *vocabularies)
 
 
 def test_other_columns_stay_and_empty_tables_work(docs):
