@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promolab.operators.redemptions import sent_coupons
-from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, open_study
+from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, POST, PRE, open_study
 from promolab.plans.ingest import INGEST_ORDER_LOG_SQL
 from promolab.session import materialize, new_work_dir
 from promolab.sources import roster as roster_rules
 from promolab.sources.tables import read_table, table_path
-from promolab.streaming import coupon_misuse, monitor, order_ingest
+from promolab.streaming import coupon_misuse, effect_monitor, monitor, order_ingest
 
 
 def log_files(spark: SparkSession, data_dir: str, name: str = "purchases") -> tuple[str, str]:
@@ -55,6 +55,19 @@ def streaming_coupon_misuse(spark: SparkSession, data_dir: str, out_dir: str | N
     return coupon_misuse.flagged_codes(spark, f"{out}/misuse")
 
 
+def sequential_effect_monitor(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST,
+                              out_dir: str | None = None) -> DataFrame:
+    """Stream the order log and return the headline gap per date, with bounds valid however often they are read."""
+    study = open_study(spark, data_dir)
+    out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "sequential_effect_monitor")
+    roster = materialize(roster_rules.assigned_customers(study.tables.assignments))
+    folder, pattern = log_files(spark, data_dir)
+    query = effect_monitor.start_effect_monitor(spark, folder, roster, study.period(pre), study.period(post),
+                                                f"{out}/monitor", f"{out}/checkpoint", file_pattern=pattern)
+    query.awaitTermination()
+    return effect_monitor.published_bounds(spark, f"{out}/monitor")
+
+
 # Equivalent DuckDB SQL for the jobs above; tests compare the jobs with it.
 STREAMING_ORDER_INGEST_SQL = INGEST_ORDER_LOG_SQL
 
