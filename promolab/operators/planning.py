@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from promolab.functions import ship_with_tasks
+from promolab.functions.balancing import balance
 from promolab.functions.numeric import count_where, growth, pp, ratio
 from promolab.operators.ordered import number_in_order
+from promolab.session import materialize
 from promolab.sources.calendar import Calendar, spine
 
+ship_with_tasks(__name__)
+
 #: Normal quantiles for 5 % two-sided significance and 80 % power, added.
 DETECTION = 2.801585
 #: Coupon types and values the next campaign tries.
@@ -104,3 +111,34 @@ def paired_roster(customers: DataFrame, seed: int) -> DataFrame:
     return split.join(coupons, "customer_id", "left").select(
         "customer_id", *keys, "gmv_before", F.col("pair").cast("bigint").alias("pair"), "arm",
         F.col("_offer.type").alias("coupon_type"), F.col("_offer.value").alias("coupon_value"))
+
+
+#: Groups that one task splits; each takes some 50 microseconds.
+GROUPS_PER_TASK = 20_000
+
+
+def split_groups(groups: DataFrame, measures: Sequence[str], seed: int) -> DataFrame:
+    """``group_id, arm``: every group's arm, by chance, with like totals of all ``measures`` in both arms.
+
+    Each total differs between the arms by at most ``len(measures)`` times its largest
+    group. Groups are split in shares by a hash of their number; the few that a share
+    leaves undecided are settled together, so the result depends on ``seed`` and the
+    groups alone, not on their order or the cluster.
+    """
+    def settle(decide_all: bool):
+        def settled(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["_order", "group_id"], ignore_index=True)
+            rng = np.random.default_rng([seed, int(rows["_share"].iloc[0])])
+            return rows.assign(leaning=balance(rows[list(measures)].to_numpy(float), rows["leaning"].to_numpy(), rng, decide_all))
+        return settled
+
+    numbered = groups.select("group_id", *[F.col(m).cast("double").alias(m) for m in measures], F.lit(0.0).alias("leaning"),
+                             F.xxhash64(F.lit(seed), "group_id").alias("_order"))
+    shares = 1 + groups.count() // GROUPS_PER_TASK
+    numbered = numbered.withColumn("_share", F.pmod("_order", F.lit(shares)))
+    first = materialize(numbered.groupBy("_share").applyInPandas(settle(False), numbered.schema))
+    # At most one undecided group per measure and share.
+    rest = (first.where(F.abs("leaning") < 1).withColumn("_share", F.lit(shares).cast("bigint"))
+            .groupBy("_share").applyInPandas(settle(True), numbered.schema))
+    return (first.where(F.abs("leaning") == 1).unionByName(rest)
+            .select("group_id", F.when(F.col("leaning") > 0, "test").otherwise("control").alias("arm")))

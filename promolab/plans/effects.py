@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolab.operators import survival, synthetic_control
-from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, POST, open_study
+from promolab.operators import influence, sketches, survival, synthetic_control
+from promolab.operators.panel import customer_windows
+from promolab.operators.redemptions import coupon_key
+from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, POST, PRE, PRE_POST_SUMMARY_SQL, open_study
 from promolab.session import materialize, new_work_dir
+from promolab.sources.calendar import in_period
 from promolab.sources.customers import customer_cities
 
 STUDY_END = dt.date(2024, 6, 30)
+#: The months around the send, the holidays and the whole study.
+TICKET_RANGES = (
+    (dt.date(2023, 12, 1), dt.date(2024, 1, 1)),
+    (dt.date(2024, 1, 1), dt.date(2024, 2, 1)),
+    (dt.date(2023, 12, 24), dt.date(2024, 1, 7)),
+    (dt.date(2023, 1, 1), dt.date(2024, 7, 1)),
+)
 
 
 def synthetic_control_report(spark: SparkSession, data_dir: str, post: str = POST, output_dir: str | None = None) -> DataFrame:
@@ -45,6 +56,41 @@ def retention_survival(spark: SparkSession, data_dir: str, post: str = POST, end
     return survival.survival_curves(risks)
 
 
+def effect_on_redeemers(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST) -> DataFrame:
+    """What the coupon does for customers who use one, per change in orders, GMV and frequency."""
+    study = open_study(spark, data_dir)
+    orders = materialize(study.counted(("coupon_code",)).where(
+        in_period(F.col("order_ts"), study.period(pre)) | in_period(F.col("order_ts"), study.period(post))))
+    sent = study.tables.coupon_sends.select(coupon_key().alias("_code")).distinct()
+    # Each customer's codes once, so that a popular code is no hot key of the join.
+    used = (orders.where(in_period(F.col("order_ts"), study.period(post))).select("customer_id", coupon_key().alias("_code"))
+            .where("_code is not null").distinct().join(sent, "_code", "left_semi").select("customer_id").distinct())
+    summary = customer_windows(orders, study.roster, {"pre": study.period(pre), "post": study.period(post)})
+    changes = (summary.join(used.withColumn("_used", F.lit(1)), "customer_id", "left")
+               .select("arm", F.coalesce("_used", F.lit(0)).alias("use"), (F.col("n_post") - F.col("n_pre")).alias("orders"),
+                       (F.col("gmv_post") - F.col("gmv_pre")).alias("gmv"), (F.col("n_post") > F.col("n_pre")).cast("int").alias("increased")))
+    return influence.effect_of_use(changes)
+
+
+def influential_customers(spark: SparkSession, data_dir: str, pre: str = PRE, post: str = POST) -> DataFrame:
+    """The growth gaps between the arms, with and without each single customer."""
+    study = open_study(spark, data_dir)
+    summary = customer_windows(study.counted(), study.roster, {"pre": study.period(pre), "post": study.period(post)})
+    return influence.gaps_without_each(materialize(summary))
+
+
+def ticket_sketch_store(spark: SparkSession, data_dir: str, ranges: Sequence[tuple[dt.date, dt.date]] = TICKET_RANGES,
+                        percents: Sequence[int] = (10, 25, 50, 75, 90), output_dir: str | None = None) -> DataFrame:
+    """Write a small summary of order values per day and arm, and answer percentiles of date ranges from it.
+
+    ``sketches.range_percentiles`` answers later questions from the stored table.
+    """
+    study = open_study(spark, data_dir)
+    out = output_dir.rstrip("/") if output_dir else new_work_dir(spark, "ticket_sketches")
+    sketches.daily_sketches(study.counted(), study.roster).write.mode("overwrite").parquet(f"{out}/days")
+    return sketches.range_percentiles(spark.read.parquet(f"{out}/days"), ranges, percents)
+
+
 # Equivalent DuckDB SQL for the jobs above that it can state; tests compare the jobs with it.
 RETENTION_SURVIVAL_SQL = COUNTED_AND_ASSIGNED_SQL + """,
 bought AS (
@@ -65,3 +111,40 @@ bought AS (
   FROM (SELECT DISTINCT arm, day FROM spans WHERE lapsed) d JOIN spans s ON s.arm = d.arm AND s.day >= d.day GROUP BY d.arm, d.day
 )
 SELECT *, product(1 - lapsed::DOUBLE / at_risk) OVER (PARTITION BY arm ORDER BY day) AS active_share FROM days"""
+
+
+EFFECT_ON_REDEEMERS_SQL = PRE_POST_SUMMARY_SQL + """,
+users AS (
+  SELECT DISTINCT customer_id FROM counted
+  WHERE order_ts >= TIMESTAMP '2024-01-01' AND order_ts < TIMESTAMP '2024-02-01'
+    AND upper(trim(coupon_code)) IN (SELECT upper(trim(coupon_code)) FROM coupon_sends)
+), long AS (
+  SELECT s.arm, (u.customer_id IS NOT NULL)::INT::DOUBLE AS used, unnest(['orders', 'gmv', 'increased']) AS metric,
+         unnest([(n_post - n_pre)::DOUBLE, (gmv_post - gmv_pre)::DOUBLE, (n_post > n_pre)::INT::DOUBLE]) AS outcome
+  FROM summary s LEFT JOIN users u ON u.customer_id = s.customer_id
+), gaps AS (
+  SELECT metric, avg(outcome) FILTER (WHERE arm = 'test') - avg(outcome) FILTER (WHERE arm = 'control') AS outcome_gap,
+         avg(used) FILTER (WHERE arm = 'test') - avg(used) FILTER (WHERE arm = 'control') AS use_gap FROM long GROUP BY metric
+), spread AS (
+  SELECT g.metric, g.outcome_gap, g.use_gap, l.arm, var_samp(l.outcome - g.outcome_gap / g.use_gap * l.used) / count(*) AS v
+  FROM gaps g JOIN long l ON l.metric = g.metric GROUP BY g.metric, g.outcome_gap, g.use_gap, l.arm
+), effects AS (
+  SELECT metric, outcome_gap, use_gap, outcome_gap / use_gap AS effect, sqrt(sum(v)) / abs(use_gap) AS std_error
+  FROM spread GROUP BY metric, outcome_gap, use_gap
+)
+SELECT *, effect - 1.959964 * std_error AS lower, effect + 1.959964 * std_error AS upper FROM effects"""
+
+INFLUENTIAL_CUSTOMERS_SQL = PRE_POST_SUMMARY_SQL + """,
+arms AS (SELECT arm, sum(n_pre) AS n_pre, sum(n_post) AS n_post, sum(gmv_pre) AS gmv_pre, sum(gmv_post) AS gmv_post FROM summary GROUP BY arm),
+growths AS (
+  SELECT s.customer_id, s.arm AS own, a.arm,
+    (a.n_post - a.n_pre)::DOUBLE / nullif(a.n_pre, 0) AS o, (a.gmv_post - a.gmv_pre)::DOUBLE / nullif(a.gmv_pre, 0)::DOUBLE AS g,
+    (a.n_post - a.n_pre - CASE WHEN a.arm = s.arm THEN s.n_post - s.n_pre ELSE 0 END)::DOUBLE
+      / nullif(a.n_pre - CASE WHEN a.arm = s.arm THEN s.n_pre ELSE 0 END, 0) AS o_without,
+    (a.gmv_post - a.gmv_pre - CASE WHEN a.arm = s.arm THEN s.gmv_post - s.gmv_pre ELSE 0 END)::DOUBLE
+      / nullif(a.gmv_pre - CASE WHEN a.arm = s.arm THEN s.gmv_pre ELSE 0 END, 0)::DOUBLE AS g_without
+  FROM summary s CROSS JOIN arms a
+)
+SELECT t.customer_id, t.own AS arm, (t.o - c.o) * 100 AS order_gap_pp, (t.o_without - c.o_without) * 100 AS order_gap_without_pp,
+       (t.g - c.g) * 100 AS gmv_gap_pp, (t.g_without - c.g_without) * 100 AS gmv_gap_without_pp
+FROM growths t JOIN growths c ON c.customer_id = t.customer_id AND c.arm = 'control' WHERE t.arm = 'test'"""

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from promolab.functions import text
 from promolab.functions.numeric import MONEY_SUM
 from promolab.operators import planning, prediction
+from promolab.operators.coupons import coded_orders
+from promolab.operators.linking import linked_groups
 from promolab.operators.panel import arm_sizes, customer_period_totals, customer_windows
+from promolab.operators.redemptions import sharing_links
 from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, PANEL_SQL, POST, open_study
 from promolab.session import materialize, new_work_dir
 from promolab.sources.calendar import Period, ts_literal
@@ -57,6 +60,35 @@ def assign_next_campaign(spark: SparkSession, data_dir: str, start: dt.date = NE
     return spark.read.parquet(f"{out}/roster")
 
 
+def assign_linked_groups(spark: SparkSession, data_dir: str, start: dt.date = NEXT_START, seed: int = 1,
+                         output_dir: str | None = None) -> DataFrame:
+    """Write a roster that puts customers who pass coupons around into the same arm.
+
+    Arms are drawn by group and start alike in customers, orders and GMV of the three
+    months before ``start``. The group that spent most, often a company account, is
+    drawn by itself, as nothing could balance it.
+    """
+    study = open_study(spark, data_dir)
+    out = output_dir.rstrip("/") if output_dir else new_work_dir(spark, "linked_groups")
+    orders = materialize(study.counted(("coupon_code", "discount_amount")))
+    groups = linked_groups(sharing_links(coded_orders(orders), study.tables.coupon_sends))
+    signed_up = (study.tables.shoppers.where(F.col("signup_ts") < ts_literal(start)).select("customer_id")
+                 .join(groups, "customer_id", "left").withColumn("group_id", F.coalesce("group_id", "customer_id")))
+    history = customer_windows(orders, signed_up, {"before": Period("before", -1, months_from(start, -3), start)})
+    customers = materialize(history.withColumnsRenamed({"n_before": "orders_before"}))
+    totals = materialize(customers.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders_before").alias("orders_before"), F.sum("gmv_before").alias("gmv_before")))
+    largest = totals.orderBy(F.desc("gmv_before"), "group_id").limit(1).select("group_id")
+    # One row.
+    others = totals.join(F.broadcast(largest), "group_id", "left_anti")
+    by_coin = F.when(F.xxhash64(F.lit(seed), "group_id") % 2 == 0, "test").otherwise("control")
+    arms = (planning.split_groups(others, ("customers", "orders_before", "gmv_before"), seed)
+            .unionByName(largest.withColumn("arm", by_coin)))
+    (customers.join(arms, "group_id").select("customer_id", "group_id", "orders_before", "gmv_before", "arm")
+     .write.mode("overwrite").parquet(f"{out}/roster"))
+    return spark.read.parquet(f"{out}/roster")
+
+
 def score_coupon_uplift(spark: SparkSession, data_dir: str, post: str = POST, output_dir: str | None = None) -> DataFrame:
     """Score every assigned customer's extra orders from a coupon.
 

@@ -132,3 +132,19 @@ def test_effect_monitor_over_batches_and_replays_equals_counting(spark, data_roo
     found = {r.date: tuple(r) for r in effect_monitor.published_bounds(spark, str(tmp_path / "parts")).collect()}
     assert found.keys() == expected.keys()
     assert all(found[d][1:] == pytest.approx(expected[d][1:]) for d in expected)
+
+
+def test_percentiles_of_date_ranges_come_from_real_ranks(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    study = effects.open_study(spark, folder)
+    amounts = (study.counted().join(study.roster, "customer_id")
+               .select("arm", F.to_date("order_ts").alias("date"), F.col("amount").cast("double").alias("amount")).toPandas())
+    found = effects.ticket_sketch_store(spark, folder, output_dir=str(tmp_path)).toPandas()
+    assert len(found) == 4 * 2 * 5
+    for (start, end, arm), rows in found.sort_values("percent").groupby(["from_date", "to_date", "arm"]):
+        own = np.sort(amounts.amount[(amounts.arm == arm) & (amounts.date >= start) & (amounts.date < end)])
+        assert (rows.n == len(own)).all() and rows.value.is_monotonic_increasing
+        for percent, value in zip(rows.percent, rows.value, strict=True):
+            first, last = np.searchsorted(own, value) + 1, np.searchsorted(own, value, "right")
+            wanted, slack = percent * len(own) / 100, max(1, 0.01 * len(own))
+            assert last >= first and first - slack <= wanted <= last + slack
