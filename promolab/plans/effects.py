@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolab.operators import influence, sketches, survival, synthetic_control
+from promolab.operators import influence, merchant_sets, sketches, survival, synthetic_control
 from promolab.operators.panel import customer_windows
 from promolab.operators.redemptions import coupon_key
 from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, POST, PRE, PRE_POST_SUMMARY_SQL, open_study
 from promolab.session import materialize, new_work_dir
-from promolab.sources.calendar import in_period
+from promolab.sources.calendar import in_period, in_range
 from promolab.sources.customers import customer_cities
 
 STUDY_END = dt.date(2024, 6, 30)
@@ -91,6 +91,17 @@ def ticket_sketch_store(spark: SparkSession, data_dir: str, ranges: Sequence[tup
     return sketches.range_percentiles(spark.read.parquet(f"{out}/days"), ranges, percents)
 
 
+def merchant_switching_patterns(spark: SparkSession, data_dir: str, post: str = POST, months: int = 3) -> DataFrame:
+    """Merchants that customers of each arm order from together, in the months before the campaign and from it on."""
+    study = open_study(spark, data_dir)
+    before, after = study.calendar.before(post)[-months:], study.calendar.following(post, months)
+    ts = F.col("order_ts")
+    window = (F.when(in_range(ts, before[0].start, before[-1].end), "before").when(in_range(ts, after[0].start, after[-1].end), "after"))
+    visits = (study.counted(("merchant_id",)).select("customer_id", "merchant_id", window.alias("window")).where("window is not null")
+              .distinct().join(study.roster, "customer_id"))
+    return merchant_sets.compare_merchant_sets(materialize(visits))
+
+
 # Equivalent DuckDB SQL for the jobs above that it can state; tests compare the jobs with it.
 RETENTION_SURVIVAL_SQL = COUNTED_AND_ASSIGNED_SQL + """,
 bought AS (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from promolab.functions import text
 from promolab.functions.numeric import MONEY_SUM
-from promolab.operators import planning, prediction
+from promolab.operators import allocation, planning, prediction
 from promolab.operators.coupons import coded_orders
 from promolab.operators.linking import linked_groups
 from promolab.operators.panel import arm_sizes, customer_period_totals, customer_windows
@@ -17,6 +17,7 @@ from promolab.operators.redemptions import sharing_links
 from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, PANEL_SQL, POST, open_study
 from promolab.session import materialize, new_work_dir
 from promolab.sources.calendar import Period, ts_literal
+from promolab.sources.coupons import campaign_codes, first_coupons
 from promolab.sources.customers import customer_tiers
 
 NEXT_START = dt.date(2024, 7, 1)
@@ -117,6 +118,35 @@ def score_coupon_uplift(spark: SparkSession, data_dir: str, post: str = POST, ou
     return written.drop("n_post")
 
 
+def allocate_coupon_budget(spark: SparkSession, data_dir: str, post: str = POST, output_dir: str | None = None) -> DataFrame:
+    """Choose who gets which offer next, for what the coupons of ``post`` cost.
+
+    Also writes the chosen offers as the next send list.
+    """
+    study = open_study(spark, data_dir)
+    out = output_dir.rstrip("/") if output_dir else new_work_dir(spark, "coupon_budget")
+    known = study.calendar.before(post)
+    orders = materialize(study.counted(("coupon_code", "discount_amount")))
+    coded = materialize(coded_orders(orders, study.period(post)).join(campaign_codes(study.tables.coupon_sends), "code", "left_semi"))
+    # One row.
+    budget = float(coded.agg(F.sum("discount")).first()[0] or 0)
+    discounts = coded.groupBy("customer_id").agg(F.sum("discount").alias("discount"))
+    sent = first_coupons(study.tables.coupon_sends).select(
+        "customer_id", F.concat_ws(" ", text.folded("coupon_type"), F.col("coupon_value").cast("int")).alias("_offer"))
+    windows = {"last": known[-1:], "earlier": known[-4:-1], "post": study.period(post)}
+    received = (F.when((F.col("arm") == "test") & F.col("_offer").isNotNull(), F.col("_offer"))
+                .when((F.col("arm") == "control") & F.col("_offer").isNull(), allocation.CONTROL))
+    customers = materialize(customer_windows(orders, study.roster, windows).join(sent, "customer_id", "left")
+                            .join(discounts, "customer_id", "left")
+                            .select("customer_id", "n_last", "n_earlier", received.alias("received"), F.col("gmv_post").alias("gmv"),
+                                    F.coalesce("discount", F.lit(0)).alias("discount")))
+    offers = [allocation.Offer(*v) for v in planning.VARIANTS]
+    allocation.allocate(customers, offers, budget).write.mode("overwrite").parquet(f"{out}/offers")
+    written = spark.read.parquet(f"{out}/offers")
+    (written.where("chosen").select("customer_id", "coupon_type", "coupon_value").write.mode("overwrite").parquet(f"{out}/send_list"))
+    return written
+
+
 def forecast_customer_value(spark: SparkSession, data_dir: str, cutoff: dt.date = FORECAST_FROM,
                             output_dir: str | None = None) -> DataFrame:
     """Forecast each assigned customer's spending in the three months from ``cutoff``, beside what they spent.
