@@ -10,8 +10,10 @@ the more two sets overlap.
 2. Bands of registers put similar sets into common buckets. Each member is
    compared with the bucket member of the smallest id that the registers find
    likeliest to be similar.
-3. Where a bucket still holds unlinked parts, the smaller parts are compared with
-   all members, in blocks. No pair that shares a bucket is left open.
+3. Where a bucket still holds unlinked parts, registers and sizes tell which of its
+   members may yet be similar; pages that only share a template fall out here.
+4. Those that remain are compared with each other, in blocks. No pair that shares a
+   bucket and looks similar is left open.
 
 All links are confirmed on full sets.
 """
@@ -36,13 +38,21 @@ ship_with_tasks(__name__)
 SHINGLE_WORDS = 5
 #: Two sets are linked from this similarity on, in percent.
 MIN_PERCENT = 80
-REGISTERS = 128
-BAND_ROWS = 4
+#: Eight equal registers make a bucket. Of the pairs just at the limit 99.9 % share one of the 40,
+#: of those with a similarity of 1/3 under 1 %.
+REGISTERS = 320
+BAND_ROWS = 8
+#: Registers kept to estimate similarities, and the share of equal ones below which a pair is not compared:
+#: five standard errors below the limit.
+KEPT_REGISTERS = 128
+LIKELY_SHARE = 0.62
 #: Ratio between neighbouring register values.
 STEP = 1.001
 SLICE_BYTES = 1_000_000
 #: Members compared together: rows of the smaller parts, and rows they are compared with.
 BLOCK = (256, 4096)
+#: Pairs whose registers are compared at once.
+PAIRS = 100_000
 
 _SKETCH = "n_shingles bigint, set_key binary, registers binary, bands array<bigint>"
 
@@ -87,7 +97,7 @@ def sketches(sets: list[np.ndarray]) -> np.ndarray:
     while len(state):
         state = mix64(state + np.uint64(0x9E3779B97F4A7C15))
         point = point - np.log(((state >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53) / REGISTERS
-        register = (state & np.uint64(REGISTERS - 1)).astype(np.int64)
+        register = (state % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(best.reshape(-1), owner * REGISTERS + register, point)
         open_points = point < best.max(axis=1)[owner]
         state, owner, point = state[open_points], owner[open_points], point[open_points]
@@ -134,7 +144,7 @@ def sketch_documents(docs: DataFrame, words: int) -> DataFrame:
                 sets = shingle_sets(part, words)
                 registers = sketches(sets)
                 rows += zip([len(s) for s in sets], [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                            [r.tobytes() for r in registers], list(band_keys(registers)), strict=True)
+                            [r[:KEPT_REGISTERS].tobytes() for r in registers], list(band_keys(registers)), strict=True)
             yield pd.DataFrame(rows, columns=["n_shingles", "set_key", "registers", "bands"])
 
     return docs.select("doc_id", sketch(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
@@ -182,39 +192,86 @@ def compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
-def open_links(pairs: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Links between parts that share a bucket but are not connected yet.
+def likely_partners(rows: pd.DataFrame) -> pd.DataFrame:
+    """Labels ``a, b`` of parts with members that look similar, and each such member as ``a`` without ``b``.
 
-    Members of buckets with more than one part form clusters. In each cluster
-    all members outside its largest part are compared with everyone, block by
-    block, so no task holds a whole cluster.
+    Compares the ``open`` rows of a block with the others of the same bucket.
     """
-    def label(df: DataFrame, node: str, name: str) -> DataFrame:
-        own = labels.select(F.col("node").alias("_n"), F.col("component").alias("_c"))
-        return df.join(own, F.col(node) == F.col("_n"), "left").withColumn(name, F.coalesce("_c", node)).drop("_n", "_c")
-
-    labels = small(labels)
-    apart = label(label(pairs, "a", "_la"), "b", "_lb").where("_la <> _lb")
-    # Whole parts meet, so that a link between any two of their members is found.
-    clusters = components(apart.select(F.col("_la").alias("a"), F.col("_lb").alias("b")))
-    sized = sets.select("node", "set")
-    members = stored(label(sized, "node", "label").join(
-        small(clusters).select(F.col("node").alias("label"), F.col("component").alias("cluster")), "label"), "members")
-    parts = members.groupBy("cluster", "label").count()
-    largest = parts.groupBy("cluster").agg(F.max(F.struct("count", "label")).alias("_top"), F.sum("count").alias("_all"))
-    largest = largest.select("cluster", F.col("_top.label").alias("_largest"),
-                             F.ceil((F.col("_all") - F.col("_top.count")) / BLOCK[0]).cast("int").alias("_rows"),
-                             F.ceil(F.col("_all") / BLOCK[1]).cast("int").alias("_columns"))
-    placed = members.join(small(stored(largest, "clusters")), "cluster")
+    members = rows[~rows["open"]].sort_values("bucket", ignore_index=True)
+    asking = rows[rows["open"]]
+    bucket, label, size, node = (members[c].to_numpy() for c in ("bucket", "label", "n_shingles", "node"))
+    registers = np.frombuffer(b"".join(members["registers"]), np.uint16).reshape(len(members), -1)
+    low = np.searchsorted(bucket, asking["bucket"].to_numpy(), "left")
+    n = np.searchsorted(bucket, asking["bucket"].to_numpy(), "right") - low
+    labels, nodes = set(), set()
+    for part in np.array_split(np.arange(len(asking)), 1 + int(n.sum()) // PAIRS):
+        own, m = asking.iloc[part], n[part]
+        mine = np.repeat(np.arange(len(part)), m)
+        other = np.repeat(low[part] - np.cumsum(m) + m, m) + np.arange(m.sum())
+        own_label, own_size = own["label"].to_numpy()[mine], own["n_shingles"].to_numpy()[mine]
+        near = ((own_label != label[other]) & (100 * np.minimum(own_size, size[other]) >= MIN_PERCENT * np.maximum(own_size, size[other])))
+        mine, other = mine[near], other[near]
+        own_registers = np.frombuffer(b"".join(own["registers"]), np.uint16).reshape(len(own), -1)
+        likely = (own_registers[mine] == registers[other]).mean(axis=1) >= LIKELY_SHARE
+        mine, other = mine[likely], other[likely]
+        labels.update(zip(own["label"].to_numpy()[mine].tolist(), label[other].tolist(), strict=True))
+        nodes.update(own["node"].to_numpy()[mine].tolist(), node[other].tolist())
+    return pd.DataFrame([*labels, *((x, None) for x in nodes)], columns=["a", "b"]).astype("Int64")
+
+
+def in_blocks(members: DataFrame, sizes: DataFrame, group: str) -> DataFrame:
+    """Every row of each group beside the rows outside its largest part, as blocks ``row, column``.
+
+    ``sizes`` holds per group how many rows there are (``_all``), the ``_largest`` part
+    and how many are outside it (``_rest``). Rows to compare are marked ``open``; no
+    block has more than ``BLOCK`` of a group.
+    """
+    placed = members.join(sizes, group).withColumn("_rows", F.ceil(F.col("_rest") / BLOCK[0]).cast("int")).withColumn(
+        "_columns", F.ceil(F.col("_all") / BLOCK[1]).cast("int"))
     place = F.xxhash64("node")
     everyone = placed.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1))).select(
-        "cluster", "row", F.pmod(place, F.col("_columns")).cast("int").alias("column"), "node", "label", "set",
-        F.lit(False).alias("open"))
+        *members.columns, "row", F.pmod(place, F.col("_columns")).cast("int").alias("column"), F.lit(False).alias("open"))
     rest = placed.where("label <> _largest").withColumn(
         "column", F.explode(F.sequence(F.lit(0), F.col("_columns") - 1))).select(
-        "cluster", F.pmod(place, F.col("_rows")).cast("int").alias("row"), "column", "node", "label", "set",
-        F.lit(True).alias("open"))
-    return everyone.union(rest).groupBy("cluster", "row", "column").applyInPandas(compare_block, "a bigint, b bigint")
+        *members.columns, F.pmod(place, F.col("_rows")).cast("int").alias("row"), "column", F.lit(True).alias("open"))
+    return everyone.unionByName(rest)
+
+
+def part_sizes(members: DataFrame, group: str) -> DataFrame:
+    """Sizes for ``in_blocks`` of the groups with more than one part."""
+    return (members.groupBy(group, "label").count().groupBy(group)
+            .agg(F.max(F.struct("count", "label")).alias("_top"), F.sum("count").alias("_all"))
+            .select(group, "_all", F.col("_top.label").alias("_largest"), (F.col("_all") - F.col("_top.count")).alias("_rest"))
+            .where("_rest > 0"))
+
+
+def open_links(shared: DataFrame, distinct: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links between parts that share a bucket but are not connected yet.
+
+    ``shared`` holds ``bucket, node``. Members of a bucket that look similar to one of
+    another part are compared on their full sets, together with all that they or
+    their parts look similar to.
+    """
+    def label(df: DataFrame) -> DataFrame:
+        own = small(labels).select("node", "component")
+        return df.join(own, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+
+    members = label(shared)
+    sizes = stored(part_sizes(members, "bucket"), "mixed-buckets")
+    groups = 1 + (sizes.agg(F.sum("_all")).first()[0] or 0) // BLOCK[1]
+    # Small buckets share a task; a large one is dealt over several.
+    together = F.when(F.col("_all") > BLOCK[1], F.col("bucket")).otherwise(F.pmod("bucket", F.lit(groups)))
+    sizes = small(sizes.withColumn("_group", together))
+    known = distinct.select("node", "n_shingles", "registers")
+    mixed = members.join(sizes.select("bucket", "_group"), "bucket").join(known, "node")
+    likely = stored(in_blocks(mixed, sizes.drop("_group"), "bucket").groupBy("_group", "row", "column")
+                    .applyInPandas(likely_partners, "a bigint, b bigint").distinct(), "likely")
+    clusters = components(likely.where("b is not null"))
+    involved = small(stored(likely.where("b is null").select(F.col("a").alias("node")), "likely-nodes"))
+    members = stored(label(sets.join(involved, "node")).join(
+        small(clusters).select(F.col("node").alias("label"), F.col("component").alias("cluster")), "label"), "members")
+    return (in_blocks(members, small(stored(part_sizes(members, "cluster"), "clusters")), "cluster")
+            .groupBy("cluster", "row", "column").applyInPandas(compare_block, "a bigint, b bigint"))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -235,8 +292,8 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
 
     buckets = distinct.select("node", F.explode("bands").alias("bucket"))
     leads = buckets.groupBy("bucket").agg(F.min("node").alias("b"), F.max("node").alias("_max")).where("b < _max")
-    pairs = stored(buckets.join(leads.drop("_max"), "bucket").where("node <> b")
-                   .select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    shared = stored(buckets.join(leads.drop("_max"), "bucket"), "buckets")
+    pairs = stored(shared.where("node <> b").select(F.col("node").alias("a"), "b").distinct(), "pairs")
 
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     nodes = small(stored(nodes, "candidates"))
@@ -258,7 +315,7 @@ def group_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFr
     links = stored(small(stored(best, "best")).join(sets.select(F.col("node").alias("a"), F.col("set").alias("_sa")), "a")
                    .join(sets.select(F.col("node").alias("b"), F.col("set").alias("_sb")), "b")
                    .where(_linked("_sa", "_sb")).select("a", "b"), "confirmed")
-    rest = stored(open_links(pairs, sets, components(links)), "confirmed")
+    rest = stored(open_links(shared.select("bucket", "node"), distinct, sets, components(links)), "confirmed")
     joined = components(links.union(rest))
 
     classes = distinct.join(joined, "node", "left").select(
