@@ -1,7 +1,9 @@
 """Turn raw documents into a training mix, one written stage after another.
 
 Each stage works on everything its predecessor kept. Stages take the session, the
-documents so far and the folder of tables, and return documents.
+documents so far and the folder of tables, and return documents. ``documents`` may have
+any other columns, also ones named like those that a stage works with; they stay as they
+are. Documents without a text are too short and go with the first stage.
 """
 
 from __future__ import annotations
@@ -18,10 +20,19 @@ from promolab.llm.quality import fit_forest, judge_quality
 from promolab.session import materialize, new_work_dir
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
     forest = fit_forest(docs, table(spark, data_dir, "labels"))
-    return judge_quality(docs, forest, into="_rules").where("_rules.kept").select(docs.columns)
+    rules = free_name(docs, "_rules")
+    return judge_quality(docs, forest, into=rules).where(F.col(rules)["kept"]).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,29 +43,32 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that hold a benchmark passage."""
-    found = find_passages(docs, table(spark, data_dir, "benchmark"), into="_passages")
-    return found.where(F.size("_passages") == 0).select(docs.columns)
+    passages = free_name(docs, "_passages")
+    found = find_passages(docs, table(spark, data_dir, "benchmark"), into=passages)
+    return found.where(F.size(passages) == 0).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms into the texts; ``n_chars`` follows the new text."""
-    new = pseudonymize(docs, session_key(spark), into="_new")
-    changed = {"text": F.col("_new.text")}
+    into = free_name(docs, "_new")
+    new, text = pseudonymize(docs, session_key(spark), into=into), F.col(into)["text"]
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_new.text") == F.col("text"), F.col("n_chars")).otherwise(
-            F.char_length("_new.text").cast("long"))
+        changed["n_chars"] = F.when(text == F.col("text"), F.col("n_chars")).otherwise(F.char_length(text).cast("long"))
     return new.withColumns(changed).select(docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights.
 
-    ``copy`` numbers the copies of a document from 1.
+    ``copy`` numbers the copies of a document from 1; it is called ``copy_`` where the
+    documents already have a column of that name.
     """
+    n = free_name(docs, "_copies")
     copies = (mix_sources(materialize(size_documents(docs))).where("copies > 0")
-              .groupBy("doc_id").agg(F.max("copies").alias("_copies")))
+              .groupBy("doc_id").agg(F.max("copies").alias(n)))
     return (docs.join(copies, "doc_id")
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy")))
+            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(n).cast("int"))).alias(free_name(docs, "copy"))))
 
 
 STAGES = [
