@@ -2,9 +2,8 @@
 
 All of them start from per-customer values (one row per customer and
 month), so the heavy per-order work is already folded away. Boxplot fences
-are one row per group; for the study's arm x month groups that table is
-tiny and adaptive execution broadcasts it when joining it back, while a
-caller grouping by something larger gets a shuffle join instead.
+are one row per group; they are broadcast after a check of their number, and
+a caller grouping by something very large gets a shuffle join instead.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from promolab.functions.numeric import count_where, ratio
 from promolab.operators.ordered import running_counts
 from promolab.operators.quantiles import exact_quantiles
+from promolab.session import stored_and_small
 
 WHISKER = 1.5
 APPROX_ACCURACY = 10_000
@@ -51,7 +51,7 @@ def with_fences(stats: DataFrame, whisker: float = WHISKER) -> DataFrame:
 def boxplot_stats(values: DataFrame, value: str, by: Sequence[str], whisker: float = WHISKER,
                   exact: bool = True, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Count, quartiles, fences, whisker ends and outlier count per group."""
-    fences = with_fences(quartiles(values, value, by, exact, accuracy), whisker)
+    fences = stored_and_small(with_fences(quartiles(values, value, by, exact, accuracy), whisker))
     x = F.col(value)
     inside = (x >= F.col("lower_fence")) & (x <= F.col("upper_fence"))
     ends = (values.where(x.isNotNull())
@@ -66,7 +66,7 @@ def boxplot_stats(values: DataFrame, value: str, by: Sequence[str], whisker: flo
 def boxplot_outliers(values: DataFrame, value: str, by: Sequence[str], whisker: float = WHISKER,
                      exact: bool = True) -> DataFrame:
     """Rows whose value lies strictly outside their group's fences, with ``side``."""
-    fences = with_fences(quartiles(values, value, by, exact), whisker)
+    fences = stored_and_small(with_fences(quartiles(values, value, by, exact), whisker))
     x = F.col(value)
     side = F.when(x < F.col("lower_fence"), "low").when(x > F.col("upper_fence"), "high")
     return (values.where(x.isNotNull())

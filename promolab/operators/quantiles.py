@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolab.functions.numeric import count_where
+from promolab.session import stored_and_small
 
 ACCURACY = 10_000
 
@@ -43,10 +44,10 @@ def exact_quantiles(values: DataFrame, value: str, by: Sequence[str], probs: Seq
                    F.percentile_approx("_v", F.array(*[F.lit(q) for q in grid]), accuracy).alias("_a")))
     small = F.col("_n") < F.lit(accuracy)
     smallest, largest = F.col("_a")[grid.index(0.0)], F.col("_a")[grid.index(1.0)]
-    brackets = sketch.select(*by, "_n", *[
+    brackets = stored_and_small(sketch.select(*by, "_n", *[
         c for i, (lo, hi) in enumerate(zip(lows, highs)) for c in (
             F.when(small, smallest).otherwise(F.col("_a")[grid.index(lo)]).alias(f"_lo{i}"),
-            F.when(small, largest).otherwise(F.col("_a")[grid.index(hi)]).alias(f"_hi{i}"))])
+            F.when(small, largest).otherwise(F.col("_a")[grid.index(hi)]).alias(f"_hi{i}"))]))
     joined = clean.join(brackets, by)
     below = joined.groupBy(*by).agg(*[count_where(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}")
                                       for i in range(len(probs))])

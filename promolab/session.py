@@ -7,6 +7,7 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -79,3 +80,18 @@ def materialize(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+#: Rows of a few numbers each up to which a table is sent to every task.
+BROADCAST_ROWS = 1_000_000
+
+
+def stored_and_small(df):
+    """Compute ``df`` once and mark it for broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    For tables with one row per group that are joined back to all values: a shuffle
+    by group would send most values to a few tasks. A larger table is left to the
+    planner.
+    """
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from promolab.operators.distributions import boxplot_outliers, boxplot_stats
 from promolab.plans import design, distributions, headline, longitudinal, segments
 
 
@@ -36,3 +37,15 @@ def test_report_shuffles_the_log_once(spark, data_root):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert len(set(re.findall(r"Exchange hashpartitioning\(order_id#\d+L", final))) == 1
+
+
+def test_boxplot_fences_are_broadcast(spark):
+    values = spark.range(2000).selectExpr("id % 2 AS arm", "CAST(id AS double) AS ticket")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (boxplot_stats, boxplot_outliers):
+            plan = _plan(job(values, "ticket", ["arm"]))
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
