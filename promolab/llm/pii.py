@@ -33,7 +33,9 @@ LAST_DAY = datetime.date(2099, 12, 31).toordinal()
 
 PERSONAL = re.compile(r"""
     (?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-  | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))
+  | (?P<account>(?<!\w)[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?!\w))
+  | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)
+      | (?<![\w.+-])(?:1[ .-])?(?:\([2-9]\d\d\)[ ]?|[2-9]\d\d[.-])[2-9]\d\d[.-]\d{4}(?![\w-]|\.\d))
   | (?P<date>(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d))
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d))
   | (?P<social>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))
@@ -45,7 +47,7 @@ ISSUED = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|3[47]\d{13}|3[0689]\d{12}|35\d{1
 DIGIT_GROUP = re.compile(r"\d+(?!\w)", re.ASCII)
 #: Card numbers are written in at most this many groups.
 CARD_GROUPS = 5
-KINDS = ("email", "phone", "date", "ip", "social", "card")
+KINDS = ("email", "phone", "date", "ip", "social", "card", "account")
 
 
 def permute(value: int, size: int, key: bytes, label: str, valid: Callable[[int], bool] = lambda _: True) -> int:
@@ -122,13 +124,47 @@ def _card(text: str, key: bytes) -> str | None:
     return refill(text, body + str(check_digit(body)))
 
 
+def _north_american(value: int) -> bool:
+    """Area and exchange start with 2 to 9."""
+    return value // 10 ** 9 > 1 and value // 10 ** 6 % 10 > 1
+
+
 def _phone(text: str, key: bytes) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=\D)|\+\d", text)[0]
+    """A number keeps its country; ``+1`` and North American numbers without it are the same."""
+    country = re.match(r"\+\d{1,3}(?=\D)|\+\d|1(?=[ .-])|", text)[0]
     rest = text[len(country):]
     digits = _digits(rest)
     if not 7 <= len(digits) <= 14:
         return None
-    return country + refill(rest, f"{permute(int(digits), 10 ** len(digits), key, 'phone' + country):0{len(digits)}d}")
+    label = country if country.startswith("+") else "+1"
+    valid = {"valid": _north_american} if label == "+1" and len(digits) == 10 and _north_american(int(digits)) else {}
+    return country + refill(rest, f"{permute(int(digits), 10 ** len(digits), key, 'phone' + label, **valid):0{len(digits)}d}")
+
+
+def _account_remainder(account: str) -> int:
+    """An international account number is valid when this is 1."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _account(text: str, key: bytes) -> str | None:
+    """New digits and the check digits that fit them; country and letters stay.
+
+    Capitals behind the number may look like a part of it, so shorter numbers of
+    whole groups are tried too.
+    """
+    number = text
+    while _account_remainder(number.replace(" ", "")) != 1:
+        number = number.rpartition(" ")[0]
+        if len(number.replace(" ", "")) < 12:
+            return None
+    head, rest = number[:4], number[4:]
+    digits = _digits(rest)
+    if not digits:
+        return None
+    shape = re.sub(r"\d", "0", rest.replace(" ", ""))
+    new = refill(rest, f"{permute(int(digits), 10 ** len(digits), key, f'account/{head[:2]}{shape}'):0{len(digits)}d}")
+    check = 98 - _account_remainder(head[:2] + "00" + new.replace(" ", ""))
+    return f"{head[:2]}{check:02d}{new}{text[len(number):]}"
 
 
 def _ip(text: str, key: bytes) -> str | None:
@@ -150,15 +186,17 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    style = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
-    try:
-        day = datetime.datetime.strptime(text, style).date().toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    moved = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-    return datetime.date.fromordinal(moved + FIRST_DAY).strftime(style)
+    """Dates with slashes are read with the day first, and with the month first if that gives none."""
+    styles = ["%Y-%m-%d"] if text[4] == "-" else ["%d/%m/%Y", "%m/%d/%Y"] if text[2] == "/" else ["%d.%m.%Y"]
+    for style in styles:
+        try:
+            day = datetime.datetime.strptime(text, style).date().toordinal()
+        except ValueError:
+            continue
+        if FIRST_DAY <= day <= LAST_DAY:
+            moved = permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+            return datetime.date.fromordinal(moved + FIRST_DAY).strftime(style)
+    return None
 
 
 def _email(text: str, key: bytes) -> str:
@@ -178,7 +216,8 @@ def _email(text: str, key: bytes) -> str:
     return "".join(reversed(out)) + "@" + domain
 
 
-_RULES = {"email": _email, "phone": _phone, "date": _date, "ip": _ip, "social": _social, "card": _card}
+_RULES = {"email": _email, "phone": _phone, "date": _date, "ip": _ip, "social": _social, "card": _card,
+          "account": _account}
 
 
 def pseudonymize_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -203,6 +242,9 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
             found[kind] += 1
             out += text[done:start], new
             done = at
+        elif kind == "account":
+            # Other numbers may follow what only begins like an account.
+            at = start + 4
     return "".join([*out, text[done:]]), found
 
 

@@ -151,7 +151,7 @@ def test_pseudonyms_keep_format_and_link_equal_values():
     # Made-up personal data; the second card number has a wrong check digit.
     text = "a.b1@mail.test 4111 1111 1111 1111 4111111111111112 2024-02-29 2023-02-29 10.0.0.1 +1 (212) 555-0100"
     new, found = pii.pseudonymize_text(text, b"k")
-    assert found == {"email": 1, "phone": 1, "date": 1, "ip": 1, "social": 0, "card": 1}
+    assert found == {"email": 1, "phone": 1, "date": 1, "ip": 1, "social": 0, "card": 1, "account": 0}
     assert "4111111111111112" in new and "2023-02-29" in new and "4111 1111 1111 1111" not in new
     card = re.sub(r"\D", "", re.search(r"\d{4} \d{4} \d{4} \d{4}", new)[0])
     assert pii.check_digit(card[:-1]) == int(card[-1])
