@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,9 +25,8 @@ from promolab.llm.common import table
 ship_with_tasks(__name__)
 
 ROUNDS = 8
-#: Session setting with the secret key, and the key of sessions without one.
+#: Session setting with the secret key.
 KEY_SETTING = "spark.promolab.pseudonymKey"
-OPEN_KEY = "not secret"
 
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 LAST_DAY = datetime.date(2099, 12, 31).toordinal()
@@ -267,9 +267,14 @@ def pseudonymize(docs: DataFrame, key: str, into: str = "pseudonyms") -> DataFra
 
 
 def session_key(spark: SparkSession) -> str:
-    """The key from the session's settings. Pseudonyms made without one can be
-    reversed by anyone who has this library."""
-    return spark.conf.get(KEY_SETTING, OPEN_KEY)
+    """The key from the session's settings.
+
+    A session without one gets a random key, which its later calls use too. Its
+    pseudonyms are linked with each other, but not with those of other sessions.
+    """
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ Two steps find those strings without sorting all suffixes of the corpus:
    smallest hash is its anchor, so equal strings have equal anchors at the same
    place. Strings next to each other share an anchor and travel as one excerpt of
    at most 168 bytes. Excerpts equal to an earlier one are repeats as a whole.
-2. Excerpts that share an anchor but differ go through suffix order. Shards of
-   them get a Burrows-Wheeler transform each. The transforms are merged by
+2. Excerpts that share an anchor but differ go through suffix order. Small shards
+   of them get a Burrows-Wheeler transform each. The transforms are merged by
    refining the interleave of their suffixes one character at a time (Holt and
    McMillan, "Merging of multi-string BWTs with applications", 2014); blocks that
    are still together after 100 characters are the repeated intervals.
@@ -35,9 +35,10 @@ ship_with_tasks(__name__)
 LENGTH = 100
 ANCHOR = 32
 SLICE_BYTES = 1_000_000
-#: Bytes of excerpts in one shard, and in all shards that are merged together in one task.
-SHARD_BYTES = 2_000_000
-MERGE_BYTES = 24_000_000
+#: Bytes of excerpts in one shard, and in all shards that are merged together. A merge
+#: takes some 60 bytes of memory per byte.
+SHARD_BYTES = 500_000
+MERGE_BYTES = 4_000_000
 
 #: Step by which the reach of a common string to the left of its anchor is cut.
 GRID = 10
@@ -163,12 +164,12 @@ def merged_blocks(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tu
         shared = ~(new[:-1] & new[1:])
         return order[shared], block[shared]
     base = np.cumsum([0] + [len(order) for order, _, _ in shards])
-    position = np.concatenate([order + b for (order, _, _), b in zip(shards, base[:-1], strict=True)])
+    position = np.concatenate([order + b for (order, _, _), b in zip(shards, base[:-1], strict=True)]).astype(np.int32)
     before = np.concatenate([x for _, x, _ in shards])
-    slot_of = np.empty(len(position), np.int64)
+    slot_of = np.empty(len(position), np.int32)
     for low, high in zip(base[:-1], base[1:], strict=True):
         slot_of[low + np.argsort(before[low:high], kind="stable")] = np.arange(low, high)
-    slot, block = np.arange(len(position)), np.zeros(len(position), np.int64)
+    slot, block = np.arange(len(position), dtype=np.int32), np.zeros(len(position), np.int32)
     for _ in range(LENGTH):
         order = np.argsort(before[slot], kind="stable")
         slot, block = slot[order], block[order]
@@ -176,18 +177,18 @@ def merged_blocks(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tu
         new = np.ones(len(slot) + 1, bool)
         new[1:-1] = (symbol[1:] != symbol[:-1]) | (block[1:] != block[:-1])
         shared = ~(new[:-1] & new[1:])
-        block, slot = np.cumsum(new[:-1])[shared], slot[shared]
+        block, slot = np.cumsum(new[:-1], dtype=np.int32)[shared], slot[shared]
         if not len(slot):
             break
     return position[slot], block
 
 
-def later_strings(rows: pd.DataFrame, shard_bytes: int = SHARD_BYTES) -> pd.DataFrame:
+def later_strings(rows: pd.DataFrame, merge_bytes: int, shard_bytes: int) -> pd.DataFrame:
     """``doc_id, start, stop`` of the strings in ``rows`` that also start earlier.
 
     ``rows`` holds ``key, doc_id, start, strings, place, excerpt``, sorted by key.
-    Shards end where the key changes. Only excerpts of one key that fill several
-    shards need a merge.
+    Shards of about ``shard_bytes`` are merged until ``merge_bytes`` are together.
+    Equal strings have equal keys, so a merge ends where the key changes.
     """
     rows = rows[may_repeat(list(rows["excerpt"]), rows["key"].to_numpy(), rows["place"].to_numpy())]
     if not len(rows):
@@ -199,7 +200,7 @@ def later_strings(rows: pd.DataFrame, shard_bytes: int = SHARD_BYTES) -> pd.Data
     first = 0
     while first < len(rows):
         # As many whole keys as fit, one at least.
-        full = np.searchsorted(size, size[first] - lengths[first] + shard_bytes, "right")
+        full = np.searchsorted(size, size[first] - lengths[first] + merge_bytes, "right")
         stop = full if full == len(rows) else np.searchsorted(key, key[full], "left")
         if stop <= first:
             stop = np.searchsorted(key, key[first], "right")
@@ -287,7 +288,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     n_bytes = F.sum(F.col("first.strings") + F.lit(LENGTH - 1))
     differing = (firsts.groupBy("key").agg(F.count(F.lit(1)).alias("count"), n_bytes.alias("bytes")).where("count > 1")
-                 .select("key", F.when(F.col("bytes") > MERGE_BYTES, F.ceil(F.col("bytes") / SHARD_BYTES)).alias("shards")))
+                 .select("key", F.when(F.col("bytes") > MERGE_BYTES, F.ceil(F.col("bytes") / MERGE_BYTES)).alias("shards")))
     # Shard 0 is an anchor that one task can hold.
     shard = F.coalesce(F.pmod(F.xxhash64("first.doc_id", "first.start"), F.col("shards")) + 1, F.lit(0)).cast("int")
     wanted = firsts.join(differing, "key").select("key", shard.alias("shard"), "first.*")
@@ -305,7 +306,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def repeats_in(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         whole = rows[rows["shard"] == 0]
         if len(whole):
-            yield later_strings(whole, SHARD_BYTES)
+            yield later_strings(whole, MERGE_BYTES, SHARD_BYTES)
         for _, part in rows[rows["shard"] > 0].groupby(["key", "shard"]):
             yield shard_strings(part)
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from promolab.llm.pii import pseudonymize_text
+from promolab.llm.pii import KEY_SETTING, pseudonymize, pseudonymize_text, session_key
 
 
 def pseudonym(text):
@@ -50,3 +50,19 @@ def test_ordinary_numbers_stay(text):
 
 def test_card_behind_something_like_an_account():
     assert "4111 1111 1111 1111" not in pseudonym("AB12 4111 1111 1111 1111")
+
+
+def test_sessions_without_a_key_get_their_own(spark):
+    one, other = spark.newSession(), spark.newSession()
+    assert session_key(one) == session_key(one) != session_key(other)
+    one.conf.set(KEY_SETTING, "chosen for the test")
+    assert session_key(one) == "chosen for the test"
+
+
+def test_texts_that_are_null_empty_or_repeated(spark):
+    schema = "doc_id long, text string, n_card string"
+    rows = [(1, None, "a"), (2, "", "b"), (3, "card 4111 1111 1111 1111", "c"), (3, "card 4111 1111 1111 1111", "c")]
+    found = sorted(pseudonymize(spark.createDataFrame(rows, schema), "k").collect(), key=lambda r: r.doc_id)
+    assert [(r.pseudonyms.text, r.pseudonyms.n_card, r.n_card) for r in found[:2]] == [(None, 0, "a"), ("", 0, "b")]
+    assert found[2] == found[3] and found[2].pseudonyms.n_card == 1 and found[2].pseudonyms.text != rows[2][1]
+    assert pseudonymize(spark.createDataFrame([], schema), "k").count() == 0
