@@ -10,7 +10,7 @@ from promolab.plans.ingest import INGEST_ORDER_LOG_SQL
 from promolab.session import materialize, new_work_dir
 from promolab.sources import roster as roster_rules
 from promolab.sources.tables import read_table, table_path
-from promolab.streaming import coupon_misuse, effect_monitor, monitor, order_ingest
+from promolab.streaming import coupon_misuse, effect_monitor, monitor, order_ingest, order_totals
 
 
 def log_files(spark: SparkSession, data_dir: str, name: str = "purchases") -> tuple[str, str]:
@@ -44,6 +44,19 @@ def streaming_campaign_monitor(spark: SparkSession, data_dir: str, out_dir: str
     return monitor.published_totals(spark, f"{out}/monitor")
 
 
+def stateful_order_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The totals of ``streaming_campaign_monitor`` from a stream that keeps its own state, so that
+    a batch costs the same however much history came before it."""
+    study = open_study(spark, data_dir)
+    out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "stateful_order_totals")
+    roster = materialize(roster_rules.assigned_customers(study.tables.assignments))
+    folder, pattern = log_files(spark, data_dir)
+    query = order_totals.start_order_totals(spark, folder, roster, study.calendar, f"{out}/monitor",
+                                            f"{out}/checkpoint", file_pattern=pattern)
+    query.awaitTermination()
+    return monitor.published_totals(spark, f"{out}/monitor")
+
+
 def streaming_coupon_misuse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the redemption log and return the campaign codes used by people they were not sent to."""
     out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "streaming_coupon_misuse")
@@ -78,6 +91,8 @@ FROM counted o JOIN assigned a ON a.customer_id = o.customer_id
 JOIN study_periods p ON o.order_ts >= CAST(p.start_date AS TIMESTAMP) AND o.order_ts < CAST(p.end_date AS TIMESTAMP)
 GROUP BY p.period, a.arm"""
 
+STATEFUL_ORDER_TOTALS_SQL = STREAMING_CAMPAIGN_MONITOR_SQL
+
 STREAMING_COUPON_MISUSE_SQL = """
 WITH sent AS (SELECT DISTINCT customer_id, upper(trim(coupon_code)) AS code FROM coupon_sends),
 used AS (SELECT DISTINCT redemption_id, upper(trim(coupon_code)) AS code, customer_id, discount_amount, redeemed_at

@@ -5,7 +5,8 @@ import statistics as st
 
 import pytest
 
-from promolab.plans import design, inference
+from promolab.operators import matching
+from promolab.plans import inference
 from promolab.plans.context import PRE_POST_SUMMARY_SQL
 from tests.oracle import duckdb_rows
 
@@ -47,7 +48,9 @@ def test_gmv_change_uses_unequal_variances(spark, data_root, customers):
 
 
 def test_segment_lift_is_the_difference_of_means(spark, data_root, customers):
-    rows = design.uplift_by_segment(spark, f"{data_root}/odd").collect()
+    rows = matching.uplift_by_segment(spark.createDataFrame(
+        [(arm, c["tier"], "3+" if c["n_pre"] >= 3 else str(c["n_pre"]), c["n_post"]) for arm in customers for c in customers[arm]],
+        "arm string, tier string, pre_bucket string, n_post long"), ["tier", "pre_bucket"]).collect()
     assert sum(r.n_test for r in rows) == len(customers["test"])
     for r in rows:
         means = [[c["n_post"] for c in customers[arm] if c["tier"] == r.tier
