@@ -32,7 +32,6 @@ from promolab.streaming.order_state import stream_log, write_batch
 ship_with_tasks(__name__)
 
 PARTS = 64
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 VERSION = "arrived string, customer_id bigint, period string, arm string, cents bigint"
@@ -111,20 +110,24 @@ def store_totals(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
 def start_order_totals(spark: SparkSession, source_dir: str, roster: DataFrame, calendar: Calendar, out_dir: str,
                        checkpoint_dir: str, file_pattern: str = "*.parquet", available_now: bool = True,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start the stream; ``monitor.published_totals`` reads the totals after each batch.
 
-    The number of state partitions is the session's ``spark.sql.shuffle.partitions`` at
-    the first start and stays so for the checkpoint.
+    State is kept in ``partitions`` parts, by default one for each core. The number is
+    fixed by the first start of a checkpoint.
     """
     log = stream_log(spark, source_dir, file_pattern, max_files_per_trigger)
     writer = (changes(log, roster, calendar).writeStream.outputMode("append")
               .foreachBatch(lambda batch, batch_id: store_totals(batch, batch_id, out_dir))
               .option("checkpointLocation", checkpoint_dir))
     # Keyed state needs RocksDB; the stream takes over the session's settings as it starts.
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+                "spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         return (writer.trigger(availableNow=True) if available_now else writer).start()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
