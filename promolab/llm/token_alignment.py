@@ -15,12 +15,11 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -48,11 +47,11 @@ class Vocabulary(NamedTuple):
     """How a tokenizer encodes a text with a space put before it, and what each id stands for."""
     encode: Callable[[str], list[int]]
     raw: list[bytes]
-    names: list[str]
+    sizes: np.ndarray
 
 
 def _vocabulary(encode: Callable[[str], list[int]], raw: list[bytes]) -> Vocabulary:
-    return Vocabulary(encode, raw, list(map(str, range(len(raw)))))
+    return Vocabulary(encode, raw, np.fromiter(map(len, raw), np.int64, len(raw)))
 
 
 def byte_level_vocabulary(path: str) -> Vocabulary:
@@ -101,30 +100,45 @@ def parts(text: str, size: int = PART) -> Iterator[str]:
     yield text[start:]
 
 
-def _written(ids: list[int], stops: list[int], names: list[str]) -> list[str]:
-    """The ids up to each stop, joined by commas."""
-    after = [","] * len(ids)
-    for stop in stops:
-        after[stop - 1] = ";"
-    return "".join(chain.from_iterable(zip(map(names.__getitem__, ids), after, strict=True))).split(";")[:-1]
+def _written(ids: tuple[np.ndarray, np.ndarray], stops: tuple[np.ndarray, np.ndarray]) -> str:
+    """The ids of both sides, group by group; ``stops`` tells how many of each lie up to each group's end."""
+    sizes = [np.diff(to, prepend=0) for to in stops]
+    # A group's ids of the first side follow those of the second side before it, and the other way round.
+    places = [np.arange(len(ids[0])) + np.repeat(stops[1] - sizes[1], sizes[0]),
+              np.arange(len(ids[1])) + np.repeat(stops[0], sizes[1])]
+    ordered = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+    after = np.full(len(ordered), ord(","), np.uint8)
+    for own, place, to, mark in zip(ids, places, stops, "|;", strict=True):
+        ordered[place] = own
+        after[place[to - 1]] = ord(mark)
+    # One row of characters for each id; what is left of its first digit stays 0 and is dropped.
+    n_digits = len(str(ordered.max()))
+    rows = np.zeros((len(ordered), n_digits + 1), np.uint8)
+    rows[:, n_digits] = after
+    rows[:, n_digits - 1] = ordered % 10 + ord("0")
+    for column in range(n_digits - 2, -1, -1):
+        ordered //= 10
+        rows[:, column] = np.where(ordered > 0, ordered % 10 + ord("0"), 0)
+    return rows[rows > 0][:-1].tobytes().decode("ascii")
 
 
 def align_part(part: str, vocabulary_a: Vocabulary, vocabulary_b: Vocabulary) -> Alignment | None:
     """Align what both tokenizers make of a space and ``part``; None if either changes its bytes."""
     text = (" " + part).encode()
-    ids, index_at = [], []
-    for encode, raw, _ in (vocabulary_a, vocabulary_b):
-        ids.append(encode(part))
-        tokens = list(map(raw.__getitem__, ids[-1]))
-        if b"".join(tokens) != text:
+    ids, ends = [], []
+    for encode, raw, sizes in (vocabulary_a, vocabulary_b):
+        found = encode(part)
+        if b"".join(map(raw.__getitem__, found)) != text:
             return None
-        index_at.append(dict(zip(accumulate(map(len, tokens)), range(1, len(tokens) + 1), strict=True)))
-    shared = sorted(index_at[0].keys() & index_at[1].keys())
-    stops = [list(map(at.__getitem__, shared)) for at in index_at]
-    groups = map("|".join, zip(*map(_written, ids, stops, (vocabulary_a.names, vocabulary_b.names)), strict=True))
+        ids.append(np.array(found, np.int32))
+        ends.append(np.cumsum(sizes[ids[-1]]))
+    ends_at = np.zeros((2, len(text) + 1), bool)
+    for side, own in enumerate(ends):
+        ends_at[side, own] = True
     # No token is empty, so only the last of each side end together.
-    links = [np.array(own, np.int32)[np.array(to) - 1].tobytes() for own, to in zip(ids, stops, strict=True)]
-    return Alignment(";".join(groups), *map(len, ids), *links)
+    stops = [np.flatnonzero(ends_at[1 - side, own]) + 1 for side, own in enumerate(ends)]
+    links = [own[to - 1].tobytes() for own, to in zip(ids, stops, strict=True)]
+    return Alignment(_written(ids, stops), *map(len, ids), *links)
 
 
 def align(text: str | None, vocabulary_a: Vocabulary, vocabulary_b: Vocabulary, size: int = PART) -> Alignment:
@@ -183,27 +197,19 @@ def count_links(linked: DataFrame) -> DataFrame:
     """
     pairs = (linked.select(F.explode(F.arrays_zip("a_links", "b_links")).alias("pair"))
              .groupBy(F.col("pair.a_links").alias("a"), F.col("pair.b_links").alias("b")).agg(F.count("*").alias("n")))
-    top = pairs.groupBy("b").agg(F.max("n").alias("_top"))
-    return pairs.join(top, "b").select("a", "b", "n", (F.col("n") == F.col("_top")).alias("best"))
+    return pairs.select("a", "b", "n", (F.col("n") == F.max("n").over(Window.partitionBy("b"))).alias("best"))
 
 
-def score_links(linked: DataFrame, counts: DataFrame, into: str = "links") -> DataFrame:
-    """Add the struct ``into``: ``n_best`` links with the best count of their ``b`` and ``count_sum`` over all links."""
-    # The bound of ``count_links`` lets this table travel with the tasks.
-    known = counts.select(F.expr("shiftleft(cast(a as bigint), 32) + b").alias("pair"), "n", "best").toPandas()
-    known = known.sort_values("pair")
-    pair, n, best = (known[c].to_numpy() for c in ("pair", "n", "best"))
+def score_links(linked: DataFrame, counts: DataFrame) -> DataFrame:
+    """``row, n_best, count_sum``: a text's links with the best count of their ``b``, and the sum of all their counts.
 
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint>")
-    def scored(a_links: pa.Array, b_links: pa.Array) -> pa.Array:
-        n_best, count_sum = [], []
-        for a, b in zip(a_links, b_links, strict=True):
-            at = np.searchsorted(pair, (np.asarray(a.values, np.int64) << 32) + np.asarray(b.values))
-            n_best.append(int(best[at].sum()))
-            count_sum.append(int(n[at].sum()))
-        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in (n_best, count_sum)], ["n_best", "count_sum"])
-
-    return linked.withColumn(into, scored("a_links", "b_links"))
+    Takes ``row, a_links, b_links``, where ``row`` differs for every text. Texts without links are left out.
+    """
+    # The bound of ``count_links`` lets the counts travel with the tasks, so only sums per text are shuffled.
+    known = F.broadcast(counts.select("a", "b", "n", "best"))
+    pairs = (linked.select("row", F.explode(F.arrays_zip("a_links", "b_links")).alias("pair"))
+             .select("row", F.col("pair.a_links").alias("a"), F.col("pair.b_links").alias("b")))
+    return pairs.join(known, ["a", "b"]).groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
 
 
 def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
@@ -216,8 +222,9 @@ def tokenizer_agreement(spark: SparkSession, data_dir: str, tokenizers: str | No
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     aligned = align_tokens(docs, f"{folder}/{BYTE_LEVEL_FILE}", f"{folder}/{PIECE_FILE}").select("doc_id", "alignment.*")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    linked = stored(aligned.select("doc_id", "n_a", "n_b", "a_links", "b_links", digest.alias("groups_sha256")), "links")
-    n_groups = F.size("a_links").cast("long")
-    return (score_links(linked, count_links(linked))
-            .select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), n_groups.alias("n_links"),
-                    "links.n_best", "links.count_sum", "groups_sha256"))
+    linked = stored(aligned.select("doc_id", "n_a", "n_b", F.size("a_links").cast("long").alias("n_groups"), "a_links", "b_links",
+                                   digest.alias("groups_sha256"), F.monotonically_increasing_id().alias("row")), "links")
+    none = F.lit(0).cast("long")
+    return (linked.drop("a_links", "b_links").join(score_links(linked, count_links(linked)), "row", "left")
+            .select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+                    F.coalesce("n_best", none).alias("n_best"), F.coalesce("count_sum", none).alias("count_sum"), "groups_sha256"))

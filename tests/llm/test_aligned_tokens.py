@@ -92,3 +92,12 @@ def test_other_columns_stay_and_empty_tables_work(docs):
 def test_no_documents_have_no_links(spark, docs, tmp_path):
     docs.drop("alignment").limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert alignment.tokenizer_agreement(spark, str(tmp_path)).collect() == []
+
+
+def test_links_are_scored_without_passing_them_to_python(spark):
+    linked = spark.createDataFrame([(1, [7, 7, 8], [3, 3, 3]), (2, [8], [3]), (3, [], [])],
+                                   "row long, a_links array<int>, b_links array<int>").localCheckpoint()
+    scores = alignment.score_links(linked, alignment.count_links(linked).localCheckpoint())
+    assert "Python" not in scores._jdf.queryExecution().executedPlan().toString()
+    # 7 and 8 are linked to 3 twice each.
+    assert sorted(map(tuple, scores.collect())) == [(1, 3, 6), (2, 1, 2)]
