@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from promolab.plans.context import COUNTED_AND_ASSIGNED_SQL, open_study
 
 # An example analysis: delivered orders, buyers and GMV per month and
-# channel for the valid roster's arms.
+# channel for the valid roster's arms. Orders are added up per customer before
+# they meet the roster, so a customer with very many of them is no burden to the join.
 MONTHLY_CHANNEL_SQL = """
-SELECT date_format(o.order_ts, 'yyyy-MM') AS period, r.arm, lower(trim(o.channel)) AS channel,
-       count(*) AS orders, count(DISTINCT o.customer_id) AS buyers, sum(o.amount) AS gmv
-FROM {counted_orders} o
-JOIN {roster} r ON r.customer_id = o.customer_id
+SELECT b.period, r.arm, b.channel, sum(b.orders) AS orders, count(*) AS buyers, CAST(sum(b.gmv) AS DECIMAL(28,2)) AS gmv
+FROM (
+  SELECT customer_id, date_format(order_ts, 'yyyy-MM') AS period, lower(trim(channel)) AS channel,
+         count(*) AS orders, sum(amount) AS gmv
+  FROM {counted_orders}
+  GROUP BY 1, 2, 3
+) b
+JOIN {roster} r ON r.customer_id = b.customer_id
 GROUP BY 1, 2, 3
 """
 
