@@ -49,3 +49,21 @@ def test_totals_equal_the_log_after_every_start(spark, tmp_path):
         live = monitor.published_totals(spark, out).withColumn("gmv", F.col("gmv").cast("string"))
         assert {(r.period, r.arm): (r.orders, r.buyers, r.gmv) for r in live.collect()} == {
             k: (len(v), len({r["customer_id"] for r in v}), str(sum(r["amount"] for r in v))) for k, v in want.items()}
+
+
+def test_orders_share_accesses_to_the_state(spark, tmp_path):
+    calendar = load_calendar(spark.createDataFrame(builders.monthly_calendar(), schemas.STUDY_PERIODS))
+    roster = spark.createDataFrame([(c, "test") for c in range(20)], "customer_id long, arm string")
+    rows = [builders.purchase(order, order % 20, "2024-01-07 10:00:00", "2.00", "delivered") for order in range(5000)]
+    spark.createDataFrame(rows, schemas.PURCHASES).coalesce(1).write.parquet(str(tmp_path / "log"))
+    query = order_totals.start_order_totals(spark, str(tmp_path / "log"), roster, calendar, str(tmp_path / "totals"),
+                                            str(tmp_path / "state"))
+    query.awaitTermination()
+    assert sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"]) < 2500
+    assert [(r.orders, r.buyers) for r in monitor.published_totals(spark, str(tmp_path / "totals")).collect()] == [(5000, 20)]
+
+
+def test_totals_stay_right_while_pages_double(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(order_totals, "BUCKETS", 2)
+    monkeypatch.setattr(order_totals, "PAGE", 2)
+    test_totals_equal_the_log_after_every_start(spark, tmp_path)
